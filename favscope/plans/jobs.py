@@ -92,3 +92,179 @@ WITH {CURRENT_POSTS_CTE}
 SELECT id, tag_string FROM live_posts
 WHERE NOT (contains(tag_string, 'humor') OR contains(tag_string, 'meme') OR contains(tag_string, 'comic'))
 """
+
+
+# ---------------------------------------------------------------------------
+# Preparation of live posts
+# ---------------------------------------------------------------------------
+
+from favscope.functions.tags import count_tags as _count_tags_expr  # noqa: E402
+from favscope.operators import prepare as prep, sampling  # noqa: E402
+from favscope.operators.ordered import smoothed_series  # noqa: E402
+
+_PREP_COLUMNS = ["id", "uploader_id", "created_at", "rating", "tag_string", "fav_count", "up_score",
+                 "down_score", "comment_count"]
+
+
+def _live(spark, base, columns=_PREP_COLUMNS):
+    return dumps.live_current_posts(_posts(spark, base), columns)
+
+
+def fill_created_backward(spark: SparkSession, base: str) -> DataFrame:
+    """Live posts' creation times, nulls filled from the next live post in id order."""
+    return prep.backfill_created(_live(spark, base, ["id", "created_at"])).select("id", "created_at", "filled")
+
+
+def post_age_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Whole hours from the epoch to each live post's backfilled creation time."""
+    filled = prep.backfill_created(_live(spark, base, ["id", "created_at"]))
+    from favscope.functions.timestamps import hours_since
+    return filled.select("id", hours_since(F.col("created_at")).alias("age_hours"))
+
+
+def count_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Spaces plus one in each live post's raw tag text."""
+    return _live(spark, base, ["id", "tag_string"]).select("id", _count_tags_expr(F.col("tag_string")).alias("tag_count"))
+
+
+def scaler_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Median and sample deviation of each measure over live posts."""
+    return prep.scaler_statistics(prep.raw_measures(_live(spark, base)))
+
+
+def standardize_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Every measure of live posts scaled by its median and sample deviation."""
+    prepared, _ = prep.prepare(_live(spark, base))
+    return prepared.select("id", *prep.MEASURES)
+
+
+def approx_standardize(spark: SparkSession, base: str) -> DataFrame:
+    """The counters of live posts scaled with approximate medians."""
+    live = _live(spark, base, ["id", *prep.COUNTERS])
+    measures = live.select("id", *[F.col(c).cast("double").alias(c) for c in prep.COUNTERS])
+    stats = prep.stats_dict(prep.approx_scaler_statistics(measures))
+    return prep.standardize(measures, stats, prep.COUNTERS)
+
+
+def prepare_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Live posts cleaned, filled and standardised into the regressor's numeric inputs."""
+    prepared, _ = prep.prepare(_live(spark, base))
+    return prepared.select("id", "age", "rating", "fav_count", "tag_count", "up_score", "down_score", "comment_count")
+
+
+def fill_age_forward(spark: SparkSession, base: str) -> DataFrame:
+    """Scaled ages, nulls taking the previous live post's scaled age."""
+    prepared, _ = prep.prepare(_live(spark, base))
+    return prep.fill_scaled_age(prepared.select("id", "age")).select("id", "age")
+
+
+def target_stats(spark: SparkSession, base: str, batch_size: int = 4096, epochs: float = 1.0) -> DataFrame:
+    """Live post count, batches per epoch, weight updates and the target's spread."""
+    live = _live(spark, base, ["id", "fav_count"])
+    agg = live.agg(F.count(F.lit(1)).alias("n_posts"), F.stddev_samp("fav_count").alias("fav_stddev"),
+                   F.median("fav_count").alias("fav_median"))
+    batches = F.ceil(F.lit(float(epochs)) * F.col("n_posts") / F.lit(batch_size)).cast("long")
+    return agg.select(
+        F.col("n_posts").cast("long"), batches.alias("batches"),
+        F.greatest(batches - 1, F.lit(0).cast("long")).alias("updates"),
+        F.col("fav_stddev").cast("double"), F.col("fav_median").cast("double"),
+    )
+
+
+def smooth_metric(spark: SparkSession, base: str, decay: float = 0.9) -> DataFrame:
+    """Bias-corrected moving average of favourites along each uploader's posts in id order."""
+    live = _live(spark, base, ["id", "uploader_id", "fav_count"])
+    return smoothed_series(live, "fav_count", "id", ["uploader_id"], decay).select("id", "uploader_id", "t", "smoothed")
+
+
+def sample_batches(spark: SparkSession, base: str, size: int = 4096, seed: int = 0) -> DataFrame:
+    """One seeded sample of distinct live posts."""
+    return sampling.sample(_live(spark, base, ["id"]), size, seed).select("id")
+
+
+def assign_training_batches(spark: SparkSession, base: str, batch_size: int = 4096, seed: int = 0) -> DataFrame:
+    """Every live post put in one seeded batch of ``batch_size``."""
+    return sampling.assign_batches(_live(spark, base, ["id"]), batch_size, seed).select("id", "batch")
+
+
+def shuffle_rows(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """A seeded permutation of live posts as an explicit position."""
+    return sampling.shuffle_positions(_live(spark, base, ["id"]), seed).select("id", "position")
+
+
+_MEASURES_CTE = f"""{CURRENT_POSTS_CTE},
+parsed AS (
+  SELECT id, strptime(split_part(created_at, '.', 1), '%Y-%m-%d %H:%M:%S') AS created_raw, rating, tag_string,
+         fav_count, up_score, down_score, comment_count
+  FROM live_posts
+),
+filled AS (
+  SELECT *, coalesce(created_raw, first_value(created_raw IGNORE NULLS) OVER (
+           ORDER BY id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS created_at
+  FROM parsed
+),
+measures AS (
+  SELECT id, rating,
+         CAST(date_sub('hour', TIMESTAMP '2007-02-10 00:00:00', created_at) AS DOUBLE) AS age,
+         CAST(fav_count AS DOUBLE) AS fav_count,
+         CAST(length(tag_string) - length(replace(tag_string, ' ', '')) + 1 AS DOUBLE) AS tag_count,
+         CAST(up_score AS DOUBLE) AS up_score, CAST(down_score AS DOUBLE) AS down_score,
+         CAST(comment_count AS DOUBLE) AS comment_count
+  FROM filled
+),
+stats AS (
+  SELECT {", ".join(f"median({m}) AS {m}_med, stddev_samp({m}) AS {m}_sd" for m in prep.MEASURES)} FROM measures
+),
+scaled AS (
+  SELECT id, rating, {", ".join(
+      f"CASE WHEN {m} IS NULL THEN NULL WHEN {m}_sd IS NULL OR {m}_sd = 0 THEN 0.0 "
+      f"ELSE ({m} - {m}_med) / {m}_sd END AS {m}" for m in prep.MEASURES)}
+  FROM measures, stats
+)"""
+
+FILL_CREATED_BACKWARD_SQL = f"""
+WITH {_MEASURES_CTE}
+SELECT id, created_at, created_raw IS NULL AND created_at IS NOT NULL AS filled FROM filled
+"""
+
+POST_AGE_HOURS_SQL = f"""
+WITH {_MEASURES_CTE}
+SELECT id, date_sub('hour', TIMESTAMP '2007-02-10 00:00:00', created_at) AS age_hours FROM filled
+"""
+
+COUNT_TAGS_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT id, CAST(length(tag_string) - length(replace(tag_string, ' ', '')) + 1 AS BIGINT) AS tag_count FROM live_posts
+"""
+
+SCALER_STATISTICS_SQL = f"""
+WITH {_MEASURES_CTE}
+{" UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count({m}) AS n, CAST(median({m}) AS DOUBLE) AS median, stddev_samp({m}) AS stddev FROM measures"
+    for m in prep.MEASURES)}
+"""
+
+STANDARDIZE_MEASURES_SQL = f"""
+WITH {_MEASURES_CTE}
+SELECT id, {", ".join(prep.MEASURES)} FROM scaled
+"""
+
+PREPARE_POSTS_SQL = f"""
+WITH {_MEASURES_CTE}
+SELECT id, age, rating, fav_count, tag_count, up_score, down_score, comment_count FROM scaled
+"""
+
+FILL_AGE_FORWARD_SQL = f"""
+WITH {_MEASURES_CTE}
+SELECT id, coalesce(age, last_value(age IGNORE NULLS) OVER (
+         ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS age
+FROM scaled
+"""
+
+TARGET_STATS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+a AS (SELECT count(*) AS n, stddev_samp(fav_count) AS sd, CAST(median(fav_count) AS DOUBLE) AS med FROM live_posts)
+SELECT n AS n_posts, CAST(ceil(n / 4096.0) AS BIGINT) AS batches,
+       greatest(CAST(ceil(n / 4096.0) AS BIGINT) - 1, 0) AS updates, sd AS fav_stddev, med AS fav_median
+FROM a
+"""
