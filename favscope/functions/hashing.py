@@ -55,7 +55,7 @@ def with_hash_rounds(df: DataFrame, value_col: str, prefix: str = "_h", rounds:
             nxt = f"{prefix}_s{stage}"
             expr = _mix(F.col(cur)) if step == "mix" else _times_c(F.col(cur))
             out = out.withColumn(nxt, expr)
-            if cur != f"{prefix}_in" and not cur.endswith("_out"):
+            if cur.startswith(f"{prefix}_s"):
                 out = out.drop(cur)
             cur = nxt
         out = out.withColumnRenamed(cur, f"{prefix}{r}")

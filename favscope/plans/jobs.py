@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from favscope.functions.timestamps import parse_dump_time
+from favscope.functions.timestamps import hours_since, parse_dump_time
 from favscope.operators import curation, pools as pool_ops
 from favscope.operators.pools import POOL_MEMBERS_CTE, POOL_MEMBERS_SQL, POOLED_POST_IDS_SQL
 from favscope.sources import dumps
 from favscope.sources.dumps import CURRENT_POSTS_CTE, CURRENT_POSTS_SQL, LIVE_POSTS_SQL
+from favscope.functions.tags import count_tags as _count_tags_expr
+from favscope.operators import prepare as prep, sampling
+from favscope.operators.ordered import smoothed_series
+from favscope.operators import features as feat, vocabulary as vocab_ops
+from favscope.operators.vocabulary import (
+    BUCKET_LOAD_SQL, HASH_BUCKETS_SQL, TAG_VOCABULARY_LITERAL_SQL, TAG_VOCABULARY_SQL, VOCABULARY_CTE,
+)
 
 
 def _posts(spark: SparkSession, base: str) -> DataFrame:
@@ -98,9 +105,6 @@ WHERE NOT (contains(tag_string, 'humor') OR contains(tag_string, 'meme') OR cont
 # Preparation of live posts
 # ---------------------------------------------------------------------------
 
-from favscope.functions.tags import count_tags as _count_tags_expr  # noqa: E402
-from favscope.operators import prepare as prep, sampling  # noqa: E402
-from favscope.operators.ordered import smoothed_series  # noqa: E402
 
 _PREP_COLUMNS = ["id", "uploader_id", "created_at", "rating", "tag_string", "fav_count", "up_score",
                  "down_score", "comment_count"]
@@ -118,7 +122,6 @@ def fill_created_backward(spark: SparkSession, base: str) -> DataFrame:
 def post_age_hours(spark: SparkSession, base: str) -> DataFrame:
     """Whole hours from the epoch to each live post's backfilled creation time."""
     filled = prep.backfill_created(_live(spark, base, ["id", "created_at"]))
-    from favscope.functions.timestamps import hours_since
     return filled.select("id", hours_since(F.col("created_at")).alias("age_hours"))
 
 
@@ -268,3 +271,108 @@ SELECT n AS n_posts, CAST(ceil(n / 4096.0) AS BIGINT) AS batches,
        greatest(CAST(ceil(n / 4096.0) AS BIGINT) - 1, 0) AS updates, sd AS fav_stddev, med AS fav_median
 FROM a
 """
+
+
+# ---------------------------------------------------------------------------
+# Vocabulary, tag lookup and tag reports
+# ---------------------------------------------------------------------------
+
+
+
+def tag_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """Active tags numbered by rarity from 1."""
+    return vocab_ops.tag_vocabulary(_tags(spark, base))
+
+
+def tag_vocabulary_literal(spark: SparkSession, base: str) -> DataFrame:
+    """The tag numbering as a sorting permutation over file order."""
+    return vocab_ops.tag_vocabulary_literal(_tags(spark, base))
+
+
+def rating_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Each rating label of live posts with its 0-based code."""
+    return vocab_ops.rating_codes(_live(spark, base, ["id", "rating"]))
+
+
+def hash_buckets(spark: SparkSession, base: str) -> DataFrame:
+    """Every vocabulary id and padding id 0 with its four embedding buckets."""
+    return vocab_ops.hash_buckets(vocab_ops.tag_vocabulary(_tags(spark, base)))
+
+
+def bucket_load(spark: SparkSession, base: str) -> DataFrame:
+    """How many vocabulary tags share each bucket per hashing round."""
+    return vocab_ops.bucket_load(vocab_ops.tag_vocabulary(_tags(spark, base)))
+
+
+def lookup_tag_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Each live post's tokens with their vocabulary ids."""
+    return feat.lookup_tag_ids(_live(spark, base, ["id", "tag_string"]), vocab_ops.tag_vocabulary(_tags(spark, base)))
+
+
+def post_tag_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Each live post's 32 tag slots."""
+    return feat.post_tag_ids(_live(spark, base, ["id", "tag_string"]), vocab_ops.tag_vocabulary(_tags(spark, base)))
+
+
+def truncation_report(spark: SparkSession, base: str) -> DataFrame:
+    """Live posts whose known tags overflow the 32 slots."""
+    return feat.truncation_report(_live(spark, base, ["id", "tag_string"]), vocab_ops.tag_vocabulary(_tags(spark, base)))
+
+
+def unknown_tag_report(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of live posts the vocabulary does not know."""
+    tags = _tags(spark, base)
+    return feat.unknown_tag_report(_live(spark, base, ["id", "tag_string"]), vocab_ops.tag_vocabulary(tags),
+                                   dumps.latest_dump(tags))
+
+
+def recount_tag_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Live usage of every dump tag beside its stale post count."""
+    return feat.recount_tag_usage(_live(spark, base, ["id", "tag_string"]), dumps.latest_dump(_tags(spark, base)))
+
+
+_TOKENS_CTE = f"""{CURRENT_POSTS_CTE}, {VOCABULARY_CTE},
+split_posts AS (SELECT id, string_split(tag_string, ' ') AS toks FROM live_posts),
+tokens AS (
+  SELECT id, CAST(i AS INTEGER) AS position, toks[i] AS token
+  FROM (SELECT id, toks, unnest(generate_series(1, len(toks))) AS i FROM split_posts)
+),
+looked_up AS (
+  SELECT t.id, t.position, t.token, v.tag_id FROM tokens t LEFT JOIN vocabulary v ON t.token = v.name
+),
+known AS (
+  SELECT p.id, CAST(count(l.tag_id) AS INTEGER) AS n_known,
+         coalesce(list_sort(list(l.tag_id) FILTER (WHERE l.tag_id IS NOT NULL)), []) AS ids
+  FROM live_posts p LEFT JOIN looked_up l USING (id) GROUP BY p.id
+)"""
+
+LOOKUP_TAG_IDS_SQL = f"WITH {_TOKENS_CTE}\nSELECT id, position, token, tag_id FROM looked_up"
+
+POST_TAG_IDS_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT id, n_known, list_concat(ids[1:32], list_transform(range(32 - len(ids[1:32])), lambda x: 0)) AS id_tag FROM known
+"""
+
+TRUNCATION_REPORT_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT id, n_known, n_known - 32 AS n_dropped, ids[32] AS kept_max FROM known WHERE n_known > 32
+"""
+
+UNKNOWN_TAG_REPORT_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT token, count(DISTINCT id) AS posts, token IN (SELECT name FROM latest_tags) AS in_dump
+FROM looked_up WHERE tag_id IS NULL AND token <> '' GROUP BY token
+"""
+
+RECOUNT_TAG_USAGE_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT t.name, t.post_count AS dump_count,
+       (SELECT count(DISTINCT k.id) FROM tokens k WHERE k.token = t.name) AS live_count
+FROM latest_tags t
+"""
+
+RATING_CODES_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT rating AS label, CAST(row_number() OVER (ORDER BY rating) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT rating FROM live_posts)
+"""
