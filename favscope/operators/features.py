@@ -78,3 +78,14 @@ def recount_tag_usage(live_posts: DataFrame, dump_tags: DataFrame) -> DataFrame:
     counts = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("live_count")).withColumnRenamed("token", "name")
     return names.join(counts, on="name", how="left").select(
         "name", F.col("dump_count").cast("long"), F.coalesce(F.col("live_count"), F.lit(0)).cast("long").alias("live_count"))
+
+
+FEATURE_ORDER = ("id", "age", "rating", "fav_count", "tag_count", "up_score", "down_score", "comment_count", "id_tag")
+
+
+def feature_table(prepared: DataFrame, slots: DataFrame, codes: dict) -> DataFrame:
+    """Join prepared measures (age already forward-filled) with tag slots and rating codes."""
+    from favscope.operators.vocabulary import rating_code_expr
+
+    joined = prepared.join(slots.select("id", "id_tag"), on="id", how="inner")
+    return joined.withColumn("rating", rating_code_expr(codes)).select(*FEATURE_ORDER)

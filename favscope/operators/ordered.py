@@ -142,6 +142,9 @@ def smoothed_series(df: DataFrame, value_col: str, order_col: str, keys, decay:
     with the state carried from the chunks before it.
     """
     keys = list(keys)
+    if not keys:
+        one = smoothed_series(df.withColumn("_all", F.lit(0)), value_col, order_col, ["_all"], decay, max_rows)
+        return one.drop("_all")
     chunked = ordered_chunks(df.select(*keys, order_col, value_col), order_col, keys, max_rows)
     part = keys + [CHUNK]
     key_schema = chunked.select(*part).schema
@@ -178,8 +181,7 @@ def smoothed_series(df: DataFrame, value_col: str, order_col: str, keys, decay:
         out["_t0"] = np.asarray(t0, dtype=np.int64)
         return out
 
-    carried = summaries.groupBy(*keys).applyInPandas(carry, carry_schema) if keys else \
-        summaries.groupBy(F.lit(0).alias("_all")).applyInPandas(carry, carry_schema)
+    carried = summaries.groupBy(*keys).applyInPandas(carry, carry_schema)
     seeded = _carry_join(chunked, carried, part)
 
     out_schema = T.StructType(chunked.select(*keys, order_col).schema.fields + [
