@@ -13,8 +13,9 @@ a value are ``h1 mod B``, ``B - 1 - (h2 mod B)``, ``h3 mod B`` and
 Spark has no wrapping 32-bit multiply under ANSI mode, so values are carried
 in longs: the product of an int32 and ``c`` fits in 59 bits, and
 ``(p << 32) >> 32`` wraps it back to int32. Every stage is bound to its own
-column (or lambda) because ``m`` names its input twice, and one nested
-expression would double in size at every stage.
+round is a fold over its five stages inside one expression, because ``m``
+names its input twice and a nested expression would double in size at every
+stage.
 """
 
 from __future__ import annotations
@@ -32,35 +33,28 @@ def _wrap32(x: Column) -> Column:
     return F.shiftright(F.shiftleft(x, 32), 32)
 
 
-def _mix(x: Column) -> Column:
-    return F.shiftright(x, 16).bitwiseXOR(x)
+def hash_round(x: Column) -> Column:
+    """``H(x)``: five stages (mix, multiply, mix, multiply, mix) folded over a short sequence.
 
+    Expressed as one ``aggregate`` so the expression stays the same size
+    whatever the stage count; a chain of aliased projections instead makes the
+    optimizer's constraint inference grow exponentially once a join sits on
+    top of it.
+    """
+    def stage(acc, i):
+        mixed = F.shiftright(acc, 16).bitwiseXOR(acc)
+        multiplied = _wrap32(acc * F.lit(HASH_MULTIPLIER))
+        return F.when(i % 2 == 1, mixed).otherwise(multiplied)
 
-def _times_c(x: Column) -> Column:
-    return _wrap32(x * F.lit(HASH_MULTIPLIER))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(5)), x.cast("long"), stage)
 
 
 def with_hash_rounds(df: DataFrame, value_col: str, prefix: str = "_h", rounds: int = HASH_ROUNDS) -> DataFrame:
-    """Add columns ``{prefix}1`` .. ``{prefix}{rounds}``: the chained hash of ``value_col``.
-
-    Each stage of the hash is its own projection, which keeps the generated
-    code linear in the number of stages.
-    """
-    cur = f"{prefix}_in"
-    out = df.withColumn(cur, F.col(value_col).cast("long"))
-    stage = 0
-    for r in range(1, rounds + 1):
-        for step in ("mix", "mul", "mix", "mul", "mix"):
-            stage += 1
-            nxt = f"{prefix}_s{stage}"
-            expr = _mix(F.col(cur)) if step == "mix" else _times_c(F.col(cur))
-            out = out.withColumn(nxt, expr)
-            if cur.startswith(f"{prefix}_s"):
-                out = out.drop(cur)
-            cur = nxt
-        out = out.withColumnRenamed(cur, f"{prefix}{r}")
-        cur = f"{prefix}{r}"
-    return out.drop(f"{prefix}_in")
+    """Add columns ``{prefix}1`` .. ``{prefix}{rounds}``: the chained hash of ``value_col``."""
+    out = df.withColumn(f"{prefix}1", hash_round(F.col(value_col)))
+    for r in range(2, rounds + 1):
+        out = out.withColumn(f"{prefix}{r}", hash_round(F.col(f"{prefix}{r - 1}")))
+    return out
 
 
 def bucket_of(h: Column, rnd: int, buckets: int = DEFAULT_BUCKETS) -> Column:

@@ -43,7 +43,10 @@ def assign_batches(df: DataFrame, batch_size: int = DEFAULT_BATCH, seed: int = 0
     return ranked.withColumn("batch", F.floor((F.col("_rank") - 1) / F.lit(batch_size)).cast("int")).drop("_rank")
 
 
-def heldout_split(df: DataFrame, fraction: float = 0.1, seed: int = 0) -> Column:
-    """A boolean column marking a seeded ``fraction`` of rows by hash of id and seed."""
-    h = F.pmod(seeded_hash(seed + 7919), F.lit(1_000_000))
-    return h < F.lit(int(round(fraction * 1_000_000)))
+def with_heldout(df: DataFrame, fraction: float = 0.1, seed: int = 0, max_rows: int = DEFAULT_MAX_ROWS,
+                 out_col: str = "_held") -> DataFrame:
+    """Mark exactly ``round(fraction * N)`` rows as held out: the first ones of a seeded permutation."""
+    n = df.count()
+    cut = int(round(fraction * n))
+    ranked = shuffle_positions(df, seed, max_rows, out_col="_hpos")
+    return ranked.withColumn(out_col, F.col("_hpos") <= F.lit(cut)).drop("_hpos")

@@ -71,13 +71,18 @@ WINNER_ORDER_SQL = (
 )
 
 
-def one_row_per_post(rows: DataFrame) -> DataFrame:
-    """Reduce rows of one dump to one per id by the winner order.
+def one_row_per_post(rows: DataFrame, newest_dump_first: bool = False) -> DataFrame:
+    """Reduce rows to one per id by the winner order.
 
-    ``row_number() = 1`` over ``partitionBy(id)`` lets Spark insert a partial
-    group limit before the shuffle, so repeated rows are dropped map-side.
+    With ``newest_dump_first`` rows of several dumps compete and the greatest
+    ``dump_date`` wins first. ``row_number() = 1`` over ``partitionBy(id)``
+    lets Spark insert a partial group limit before the shuffle, so repeated
+    rows are dropped map-side.
     """
-    w = Window.partitionBy("id").orderBy(*_winner_order())
+    order = _winner_order()
+    if newest_dump_first:
+        order = [F.col("dump_date").desc_nulls_last(), *order]
+    w = Window.partitionBy("id").orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
