@@ -36,13 +36,13 @@ def build_session(master: str = "local[*]", app: str = "favscope", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs that commit tables (snapshots, models, stream checkpoints) default to
     sub-folders of it. Raises when the setting is missing, because a
     machine-local folder is not visible to every executor of a cluster.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs that commit tables need a shared folder")
     return root
