@@ -29,6 +29,10 @@ CHUNK = "_chunk"
 
 
 def ordered_chunks(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    return _chunked(df, order_col, keys, max_rows)[0]
+
+
+def _chunked(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAULT_MAX_ROWS):
     """Add ``_chunk``: 0 for keys with at most ``max_rows`` rows, else a range index of ``order_col``.
 
     Chunks are contiguous and increasing in ``order_col`` within a key, and
@@ -42,11 +46,11 @@ def ordered_chunks(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAU
         row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
         n, lo, hi = row["n"], row["lo"], row["hi"]
         if n <= max_rows or lo is None:
-            return df.withColumn(CHUNK, F.lit(0).cast("long"))
+            return df.withColumn(CHUNK, F.lit(0).cast("long")), 1
         nchunks = -(-n // max_rows)
         span = float(hi) - float(lo) + 1.0
         idx = F.floor((o - F.lit(float(lo))) / F.lit(span) * F.lit(float(nchunks))).cast("long")
-        return df.withColumn(CHUNK, F.least(idx, F.lit(nchunks - 1).cast("long")))
+        return df.withColumn(CHUNK, F.least(idx, F.lit(nchunks - 1).cast("long"))), nchunks
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order_col).cast("double").alias("_lo"),
         F.max(order_col).cast("double").alias("_hi"),
@@ -58,7 +62,7 @@ def ordered_chunks(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAU
     joined = df.join(F.broadcast(hot), on=keys, how="left")
     idx = F.floor((o - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1.0)) * F.col("_nchunks")).cast("long")
     chunk = F.when(F.col("_nchunks").isNull(), F.lit(0).cast("long")).otherwise(F.least(idx, F.col("_nchunks") - 1))
-    return joined.withColumn(CHUNK, chunk).drop("_nchunks", "_lo", "_hi")
+    return joined.withColumn(CHUNK, chunk).drop("_nchunks", "_lo", "_hi"), None
 
 
 def _carry_join(df: DataFrame, carry: DataFrame, part) -> DataFrame:
@@ -82,13 +86,16 @@ def fill_forward(df: DataFrame, value_col: str, order_col: str, keys=(), max_row
 
 
 def _fill(df, value_col, order_col, keys, max_rows, out_col, backward):
-    chunked = ordered_chunks(df, order_col, keys, max_rows)
+    chunked, nchunks = _chunked(df, order_col, keys, max_rows)
     part = keys + [CHUNK]
     v, o = F.col(value_col), F.col(order_col)
     # last(ignorenulls) over a growing frame is linear; first() over a shrinking one is not.
     order = o.desc() if backward else o.asc()
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = F.last(v, ignorenulls=True).over(w)
+    if nchunks == 1:
+        # The whole order fits one chunk (at most max_rows rows): no carry between chunks.
+        return chunked.withColumn(out_col, F.coalesce(v, within)).drop(CHUNK)
     edge = F.min_by(v, F.when(v.isNotNull(), o)) if backward else F.max_by(v, F.when(v.isNotNull(), o))
     edges = chunked.groupBy(*part).agg(edge.alias("_edge"))
     w_next = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc() if backward else F.col(CHUNK).asc()) \
@@ -103,9 +110,11 @@ def positions(df: DataFrame, order_col: str, tiebreak: str, keys=(), max_rows: i
               out_col: str = "position") -> DataFrame:
     """1-based row number within ``keys`` by ``(order_col, tiebreak)`` ascending."""
     keys = list(keys)
-    chunked = ordered_chunks(df, order_col, keys, max_rows)
+    chunked, nchunks = _chunked(df, order_col, keys, max_rows)
     part = keys + [CHUNK]
     w = Window.partitionBy(*part).orderBy(F.col(order_col).asc(), F.col(tiebreak).asc())
+    if nchunks == 1:
+        return chunked.withColumn(out_col, F.row_number().over(w).cast("long")).drop(CHUNK)
     sizes = chunked.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     w_before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.sum("_size").over(w_before).alias("_offset")).where(F.col("_offset").isNotNull())

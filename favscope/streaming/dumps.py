@@ -50,7 +50,7 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def ingest(spark: SparkSession, sources: dict, out_root: str) -> DataFrame:
+def ingest(spark: SparkSession, sources: dict, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every table's rows into the landing area; report the newest dump per table.
 
     Returns ``table_name, dump_date, rows`` with the greatest date seen for
@@ -58,7 +58,7 @@ def ingest(spark: SparkSession, sources: dict, out_root: str) -> DataFrame:
     """
     reports = []
     for name, path in sources.items():
-        stream = dump_stream(spark, path)
+        stream = dump_stream(spark, path, max_files_per_trigger)
         table_root = f"{out_root.rstrip('/')}/{name}"
 
         def land(batch: DataFrame, batch_id: int, table_root=table_root) -> None:
@@ -98,9 +98,10 @@ def _winner_key():
     )
 
 
-def upsert_posts(spark: SparkSession, posts_path: str, out_root: str, columns=UPSERT_COLUMNS) -> DataFrame:
+def upsert_posts(spark: SparkSession, posts_path: str, out_root: str, columns=UPSERT_COLUMNS,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one row per post id as dump rows stream in; returns the current table."""
-    stream = dump_stream(spark, posts_path)
+    stream = dump_stream(spark, posts_path, max_files_per_trigger)
     payload = F.struct(*[F.col(c) for c in columns])
     winners = stream.groupBy("id").agg(F.max(F.struct(_winner_key().alias("key"), payload.alias("row"))).alias("w"))
     root = out_root.rstrip("/")
