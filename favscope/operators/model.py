@@ -110,10 +110,25 @@ class Batch:
     age: np.ndarray          # (n,) scaled age
     target: np.ndarray | None = None
     buckets: np.ndarray | None = field(default=None, repr=False)
+    counts: np.ndarray | None = field(default=None, repr=False)
 
     def __len__(self):
         return len(self.rating)
 
+    def bucket_counts(self, n_buckets: int) -> np.ndarray:
+        """``(n, n_buckets)`` matrix: how often each post hits each embedding bucket.
+
+        Built once per batch; the tag embedding sum and its gradient are then
+        one matrix product each instead of a gather per slot and round.
+        """
+        if self.counts is None:
+            n = len(self)
+            counts = np.zeros((n, n_buckets))
+            rows = np.repeat(np.arange(n), self.buckets.shape[1])
+            np.add.at(counts, (rows, self.buckets.reshape(-1)), 1.0)
+            self.counts = counts
+        return self.counts
+
 
 def batch_from_pandas(pdf, spec: ModelSpec, with_target: bool = True) -> Batch:
     """Arrays from a pandas frame with ``id_tag``, ``rating``, ``age`` and ``fav_count`` columns.
@@ -139,7 +154,7 @@ _GELU_K = math.sqrt(2.0 / math.pi)
 
 
 def _gelu(a):
-    inner = _GELU_K * (a + 0.044715 * a ** 3)
+    inner = _GELU_K * (a + 0.044715 * (a * a * a))
     t = np.tanh(inner)
     return 0.5 * a * (1.0 + t), t
 
@@ -153,11 +168,7 @@ def forward(flat: np.ndarray, batch: Batch, spec: ModelSpec, keep: bool = False)
     p = unflatten(flat, spec)
     n, w = len(batch), spec.width
     scale = 1.0 / math.sqrt(spec.rounds * spec.slots)
-    emb = p["tag_embedding"]
-    z = np.zeros((n, w), dtype=flat.dtype)
-    for j in range(batch.buckets.shape[1]):
-        z += emb[batch.buckets[:, j]]
-    z *= scale
+    z = (batch.bucket_counts(spec.buckets) @ p["tag_embedding"]) * scale
     pre_t = batch.age[:, None] * p["time_kernel"][0][None, :] + p["time_bias"][None, :]
     t = np.sin(pre_t)
     r = p["rating_embedding"][batch.rating]
@@ -224,11 +235,7 @@ def backward(flat: np.ndarray, batch: Batch, spec: ModelSpec, cache: dict, dpred
         if mask.any():
             g["rating_embedding"][code] = dr[mask].sum(axis=0)
     scale = 1.0 / math.sqrt(spec.rounds * spec.slots)
-    n = len(batch)
-    counts = np.zeros((n, spec.buckets), dtype=flat.dtype)
-    rows = np.repeat(np.arange(n), batch.buckets.shape[1])
-    np.add.at(counts, (rows, batch.buckets.reshape(-1)), 1.0)
-    g["tag_embedding"][...] = (counts.T @ dz) * scale
+    g["tag_embedding"][...] = (batch.bucket_counts(spec.buckets).T @ dz) * scale
     return grad
 
 
