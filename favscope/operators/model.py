@@ -115,18 +115,18 @@ class Batch:
     def __len__(self):
         return len(self.rating)
 
-    def bucket_counts(self, n_buckets: int) -> np.ndarray:
+    def bucket_counts(self, n_buckets: int, dtype=np.float64) -> np.ndarray:
         """``(n, n_buckets)`` matrix: how often each post hits each embedding bucket.
 
-        Built once per batch; the tag embedding sum and its gradient are then
-        one matrix product each instead of a gather per slot and round.
+        Built once per batch and dtype; the tag embedding sum and its gradient
+        are then one matrix product each instead of a gather per slot and round.
         """
-        if self.counts is None:
+        dtype = np.dtype(dtype)
+        if self.counts is None or self.counts.dtype != dtype:
             n = len(self)
-            counts = np.zeros((n, n_buckets))
-            rows = np.repeat(np.arange(n), self.buckets.shape[1])
-            np.add.at(counts, (rows, self.buckets.reshape(-1)), 1.0)
-            self.counts = counts
+            cells = np.arange(n)[:, None] * n_buckets + self.buckets
+            self.counts = np.bincount(cells.reshape(-1), minlength=n * n_buckets) \
+                .reshape(n, n_buckets).astype(dtype)
         return self.counts
 
 
@@ -168,8 +168,9 @@ def forward(flat: np.ndarray, batch: Batch, spec: ModelSpec, keep: bool = False)
     p = unflatten(flat, spec)
     n, w = len(batch), spec.width
     scale = 1.0 / math.sqrt(spec.rounds * spec.slots)
-    z = (batch.bucket_counts(spec.buckets) @ p["tag_embedding"]) * scale
-    pre_t = batch.age[:, None] * p["time_kernel"][0][None, :] + p["time_bias"][None, :]
+    z = (batch.bucket_counts(spec.buckets, flat.dtype) @ p["tag_embedding"]) * scale
+    age = batch.age.astype(flat.dtype, copy=False)
+    pre_t = age[:, None] * p["time_kernel"][0][None, :] + p["time_bias"][None, :]
     t = np.sin(pre_t)
     r = p["rating_embedding"][batch.rating]
     x = np.concatenate([z, t, r], axis=1)
@@ -228,14 +229,14 @@ def backward(flat: np.ndarray, batch: Batch, spec: ModelSpec, cache: dict, dpred
     dx += dy
     dz, dt, dr = dx[:, :w], dx[:, w:2 * w], dx[:, 2 * w:]
     dpre = dt * np.cos(cache["pre_t"])
-    g["time_kernel"][0][...] = (dpre * batch.age[:, None]).sum(axis=0)
+    g["time_kernel"][0][...] = (dpre * batch.age.astype(flat.dtype, copy=False)[:, None]).sum(axis=0)
     g["time_bias"][...] = dpre.sum(axis=0)
     for code in range(spec.ratings):
         mask = batch.rating == code
         if mask.any():
             g["rating_embedding"][code] = dr[mask].sum(axis=0)
     scale = 1.0 / math.sqrt(spec.rounds * spec.slots)
-    g["tag_embedding"][...] = (batch.bucket_counts(spec.buckets).T @ dz) * scale
+    g["tag_embedding"][...] = (batch.bucket_counts(spec.buckets, flat.dtype).T @ dz) * scale
     return grad
 
 
@@ -297,7 +298,7 @@ class TrainState:
 
 
 def sam_update(state: TrainState, batch: Batch, spec: ModelSpec, total_steps: int, rng: np.random.Generator,
-               kind: str = "l2", q: float = 0.99, peak: float = PEAK_LR):
+               kind: str = "l2", q: float = 0.99, peak: float = PEAK_LR, dtype=np.float32):
     """One sharpness-aware update; returns ``(new_state, loss)``.
 
     1. gradient ``g1`` at the weights plus unit noise scaled by ``1 / (sqrt(s) B)``;
@@ -307,15 +308,19 @@ def sam_update(state: TrainState, batch: Batch, spec: ModelSpec, total_steps: in
     5. momentum ``m = beta m + (1 - beta) g2`` with the decay of the previous step;
     6. ``w -= lr * (m / (1 - beta^n)) / (s / (1 - 0.99^n))`` with the new step ``n``.
 
-    The reported loss is the batch objective at ``w + a``.
+    The reported loss is the batch objective at ``w + a``. Both gradients are
+    computed in ``dtype`` (single precision by default, as the network is meant
+    to run; about twice as fast as double); the optimiser state stays double.
     """
     w, s, m = state.weights, state.scales, state.moment
     bsz = len(batch)
     noise = rng.standard_normal(w.shape) * (1.0 / np.sqrt(s)) / bsz
-    _, g1 = loss_and_grad(w + noise, batch, spec, kind, q)
+    _, g1 = loss_and_grad((w + noise).astype(dtype), batch, spec, kind, q)
+    g1 = g1.astype(np.float64)
     ascent = 0.01 * g1 / s
     s_new = 0.99 * (np.sqrt(s) * np.abs(g1) + 0.1) + 0.01 * g1
-    loss, g2 = loss_and_grad(w + ascent, batch, spec, kind, q)
+    loss, g2 = loss_and_grad((w + ascent).astype(dtype), batch, spec, kind, q)
+    g2 = g2.astype(np.float64)
     g2 = g2 / max(float(np.linalg.norm(g2)), 1e-5)
     beta_prev = momentum_decay(state.step, total_steps, peak)
     m_new = beta_prev * m + (1.0 - beta_prev) * g2
@@ -333,10 +338,10 @@ def weights_to_rows(flat: np.ndarray, spec: ModelSpec):
     rows = []
     for name, arr in unflatten(flat, spec).items():
         if arr.ndim == 1:
-            rows.append((name, 0, arr.astype(np.float32).tolist()))
+            rows.append((name, 0, arr.astype(np.float32)))
         else:
             for i in range(arr.shape[0]):
-                rows.append((name, i, arr[i].astype(np.float32).tolist()))
+                rows.append((name, i, arr[i].astype(np.float32)))
     return rows
 
 

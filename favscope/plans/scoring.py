@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,12 @@ def build_features(live_posts: DataFrame, vocab: DataFrame, codes: dict, stats:
     training and scoring read it several times, and the checkpoint cuts the
     lineage back to the dumps.
     """
+    cached = persist and not live_posts.is_cached
+    if cached:
+        # The measures, the scaler and the tag slots each read the live posts;
+        # keep them for the duration of the build instead of reducing the dump
+        # to current rows again for every pass.
+        live_posts = live_posts.persist(StorageLevel.MEMORY_AND_DISK)
     prepared, (table, stats) = prep.prepare(live_posts, stats, max_rows=max_rows)
     prepared = prep.fill_scaled_age(prepared, max_rows)
     slots = feat.post_tag_ids(live_posts, vocab, k)
@@ -42,19 +49,29 @@ def build_features(live_posts: DataFrame, vocab: DataFrame, codes: dict, stats:
     if persist:
         ensure_checkpoint_dir(features.sparkSession)
         features = features.checkpoint(eager=True)
+        if table is not None:
+            table = table.checkpoint(eager=True)
+    if cached:
+        live_posts.unpersist()
     return features, table, stats
 
 
 def fit_inputs(posts: DataFrame, tags: DataFrame, persist: bool = True):
     """Fit vocabulary, rating codes and scaler on the dumps; build the feature table."""
     live = live_inputs(posts)
+    if persist:
+        live = live.persist(StorageLevel.MEMORY_AND_DISK)
     vocab = vocab_ops.tag_vocabulary(tags)
     if persist:
         ensure_checkpoint_dir(vocab.sparkSession)
         vocab = vocab.checkpoint(eager=True)
     codes_df = vocab_ops.rating_codes(live)
+    if persist:
+        codes_df = codes_df.checkpoint(eager=True)
     codes = {r["label"]: r["code"] for r in codes_df.collect()}
     features, table, stats = build_features(live, vocab, codes, persist=persist)
+    if persist:
+        live.unpersist()
     return dict(live=live, vocab=vocab, codes_df=codes_df, codes=codes, features=features, scaler=table, stats=stats)
 
 
