@@ -174,7 +174,8 @@ def smoothed_series(df: DataFrame, value_col: str, order_col: str, keys, decay:
     summaries = chunked.join(multi, on=keys, how="left_semi").groupBy(*part).applyInPandas(chunk_end, summary_schema)
 
     carry_schema = T.StructType(key_schema.fields + [
-        T.StructField("_s0", T.DoubleType()), T.StructField("_t0", T.LongType())])
+        T.StructField("_s0", T.DoubleType()), T.StructField("_t0", T.LongType()),
+        T.StructField("_s0_null", T.BooleanType())])
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK, kind="mergesort")
@@ -188,6 +189,9 @@ def smoothed_series(df: DataFrame, value_col: str, order_col: str, keys, decay:
         out = pdf[part].copy()
         out["_s0"] = s0
         out["_t0"] = np.asarray(t0, dtype=np.int64)
+        # A null value in an earlier chunk makes the carried state null; say so
+        # apart from "no carry", which a missing join row also reads as.
+        out["_s0_null"] = np.isnan(np.asarray(s0, dtype=np.float64))
         return out
 
     carried = summaries.groupBy(*keys).applyInPandas(carry, carry_schema)
@@ -195,19 +199,84 @@ def smoothed_series(df: DataFrame, value_col: str, order_col: str, keys, decay:
 
     out_schema = T.StructType(chunked.select(*keys, order_col).schema.fields + [
         T.StructField("t", T.LongType()), T.StructField("smoothed", T.DoubleType())])
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="mergesort")
-        s0 = pdf["_s0"].iloc[0]
-        t0 = pdf["_t0"].iloc[0]
-        s0 = 0.0 if pd.isna(s0) else float(s0)
-        t0 = 0 if pd.isna(t0) else int(t0)
-        xs = pdf[value_col].astype("float64").to_numpy()
-        local = ema_scan(xs, decay, init=s0)
-        t = t0 + np.arange(1, len(xs) + 1, dtype=np.int64)
-        out = pdf[keys + [order_col]].copy()
-        out["t"] = t
-        out["smoothed"] = local / (1.0 - np.power(decay, t.astype(np.float64)))
-        return out
-
-    return seeded.groupBy(*part).applyInPandas(scan, out_schema)
+    scan = _segment_scanner(part, keys, order_col, value_col, decay)
+    # Hash-partition by (key, chunk) and sort inside partitions: each segment is
+    # contiguous, and the scan streams Arrow batches, so no group is ever held
+    # whole in memory and small keys cost no per-group call.
+    return seeded.repartition(*part).sortWithinPartitions(*part, order_col).mapInPandas(scan, out_schema)
+
+
+def _same_as_previous(pdf: pd.DataFrame, cols, previous) -> np.ndarray:
+    """Per row: do ``cols`` equal the row before (nulls equal nulls)? Row 0 compares with ``previous``."""
+    same = np.ones(len(pdf), dtype=bool)
+    for i, c in enumerate(cols):
+        cur = pdf[c]
+        before = cur.shift(1)
+        if previous is not None:
+            before.iloc[0] = previous[i]
+        eq = (cur == before).to_numpy(dtype=bool) | (cur.isna() & before.isna()).to_numpy(dtype=bool)
+        same &= eq
+    if previous is None and len(same):
+        same[0] = False
+    return same
+
+
+def segmented_ema(x: np.ndarray, starts: np.ndarray, init: np.ndarray, decay: float) -> np.ndarray:
+    """``s = decay * s_prev + (1 - decay) * x`` per segment; a segment begins where ``starts`` is true.
+
+    At a start the previous state is ``init`` of that row. The recurrence is an
+    affine map per row, composed by a log-depth doubling scan, so the work is a
+    few dozen vectorised passes whatever the number of segments. A null value
+    makes the rest of its segment null, as the sequential recurrence does.
+    """
+    n = len(x)
+    a = np.full(n, decay, dtype=np.float64)
+    b = (1.0 - decay) * x
+    a[starts] = 0.0
+    b[starts] = decay * init[starts] + (1.0 - decay) * x[starts]
+    bad = np.isnan(b)
+    b = np.where(bad, 0.0, b)
+    k = 1
+    while k < n:
+        carry = a[k:] * b[:-k]
+        b = np.concatenate([b[:k], b[k:] + carry])
+        a = np.concatenate([a[:k], a[k:] * a[:-k]])
+        k *= 2
+    seg = np.cumsum(starts) - 1
+    bad_seen = np.cumsum(bad)
+    before = np.concatenate([[0], bad_seen[:-1]])
+    first_bad = before[np.flatnonzero(starts)][seg] if n else bad_seen
+    b[bad_seen - first_bad > 0] = np.nan
+    return b
+
+
+def _segment_scanner(part, keys, order_col, value_col, decay):
+    def scan(batches):
+        previous = None
+        state, count = 0.0, 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            same = _same_as_previous(pdf, part, previous)
+            starts = ~same
+            s0 = pdf["_s0"].astype("float64").fillna(0.0).to_numpy()
+            t0 = pdf["_t0"].astype("float64").fillna(0.0).to_numpy().astype(np.int64)
+            init = np.where(pdf["_s0_null"].fillna(False).astype(bool).to_numpy(), np.nan, s0)
+            if not starts[0]:
+                # The first segment continues from the previous Arrow batch.
+                init[0] = state
+                starts[0] = True
+                t0[0] = count
+            x = pdf[value_col].astype("float64").to_numpy()
+            smoothed_state = segmented_ema(x, starts, init, decay)
+            idx = np.arange(len(pdf))
+            seg_first = np.maximum.accumulate(np.where(starts, idx, 0))
+            t = t0[seg_first] + (idx - seg_first) + 1
+            out = pdf[keys + [order_col]].copy()
+            out["t"] = t.astype(np.int64)
+            out["smoothed"] = smoothed_state / (1.0 - np.power(decay, t.astype(np.float64)))
+            previous = [pdf[c].iloc[-1] for c in part]
+            state, count = float(smoothed_state[-1]), int(t[-1])
+            yield out
+
+    return scan

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from favscope.operators.ordered import ema_scan, fill_backward, fill_forward, positions, smoothed_series
+from favscope.operators.ordered import ema_scan, fill_backward, fill_forward, positions, segmented_ema, smoothed_series
 
 
 def _frame(spark, n=400, seed=3):
@@ -67,3 +67,48 @@ def test_smoothed_series_splits_hot_key(spark, max_rows):
             s = 0.9 * s + 0.1 * v
             assert got[i][0] == t
             assert got[i][1] == pytest.approx(s / (1 - 0.9 ** t), rel=1e-9)
+
+
+def test_segmented_ema_matches_loop_with_resets_and_nulls():
+    rng = np.random.default_rng(5)
+    n = 3000
+    x = rng.normal(size=n) * 20
+    x[[17, 900, 901]] = np.nan
+    starts = rng.random(n) < 0.02
+    starts[0] = True
+    init = rng.normal(size=n)
+    got = segmented_ema(x, starts, init, 0.9)
+    s = 0.0
+    for i in range(n):
+        if starts[i]:
+            s = init[i]
+        s = 0.9 * s + 0.1 * x[i]
+        if np.isnan(s):
+            assert np.isnan(got[i])
+        else:
+            assert got[i] == pytest.approx(s, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("max_rows", [9, 10_000])
+def test_smoothed_series_across_small_arrow_batches(spark, max_rows):
+    pdf, _ = _frame(spark, n=300, seed=11)
+    # A null key is a group of its own, and null values poison the rest of their key.
+    pdf = pdf.assign(k=pdf["k"].astype("Int64").where(pdf["id"] % 13 != 0, pd.NA))
+    rows = [(int(i), None if pd.isna(k) else int(k), None if np.isnan(v) else float(v))
+            for i, k, v in zip(pdf["id"], pdf["k"], pdf["v"])]
+    df = spark.createDataFrame(rows, "id long, k long, v double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = {r["id"]: (r["t"], r["smoothed"]) for r in smoothed_series(df, "v", "id", ["k"], 0.9, max_rows).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len(pdf)
+    for _, grp in pdf.sort_values("id").groupby("k", dropna=False):
+        s = 0.0
+        for t, (i, v) in enumerate(zip(grp["id"], grp["v"]), start=1):
+            s = 0.9 * s + 0.1 * v
+            assert got[i][0] == t
+            if np.isnan(s):
+                assert got[i][1] is None or np.isnan(got[i][1])
+            else:
+                assert got[i][1] == pytest.approx(s / (1 - 0.9 ** t), rel=1e-9)
