@@ -31,6 +31,43 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+# Column types of the dump tables when they arrive as CSV text.
+DUMP_TYPES = {
+    "posts": {"id": "long", "uploader_id": "long", "created_at": "string", "updated_at": "string",
+              "rating": "string", "tag_string": "string", "file_ext": "string", "fav_count": "long",
+              "up_score": "long", "down_score": "long", "comment_count": "long", "is_deleted": "string"},
+    "tags": {"name": "string", "post_count": "long"},
+    "pools": {"id": "long", "post_ids": "string"},
+}
+
+DUMP_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+
+
+def read_csv_dumps(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A dump table from CSV files with a header (plain or gzip), one file per dump day.
+
+    Columns are picked by header name, read as text and cast with
+    ``try_cast``, so a malformed value becomes null for validation to count
+    instead of failing the scan; quoted fields may span lines. ``dump_date``
+    comes from the ``yyyy-MM-dd`` in each file's name. Columns the table does
+    not use are ignored, and a missing one is an error. All files under
+    ``path`` must share one header (Spark maps columns by the first file's
+    header); a file whose header differs fails the scan. An empty field reads
+    as null: CSV cannot tell an empty text from a missing one.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).option("enforceSchema", False).csv(path))
+    types = DUMP_TYPES[name]
+    missing = [c for c in types if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{name} dump lacks columns {missing}")
+    date_text = F.regexp_extract(F.col("_metadata.file_name"), DUMP_DATE_PATTERN, 1)
+    return raw.select(
+        *[F.col(c).try_cast(t).alias(c) for c, t in types.items()],
+        F.to_date(F.nullif(date_text, F.lit(""))).alias("dump_date"),
+    )
+
+
 def latest_dump_date(df: DataFrame) -> dt.date | None:
     """The greatest ``dump_date`` of a table (one scalar; metadata-only on date-partitioned data)."""
     return df.agg(F.max("dump_date")).first()[0]
