@@ -261,7 +261,7 @@ def _segment_scanner(part, keys, order_col, value_col, decay):
             starts = ~same
             s0 = pdf["_s0"].astype("float64").fillna(0.0).to_numpy()
             t0 = pdf["_t0"].astype("float64").fillna(0.0).to_numpy().astype(np.int64)
-            init = np.where(pdf["_s0_null"].fillna(False).astype(bool).to_numpy(), np.nan, s0)
+            init = np.where(pdf["_s0_null"].eq(True).to_numpy(), np.nan, s0)
             if not starts[0]:
                 # The first segment continues from the previous Arrow batch.
                 init[0] = state
