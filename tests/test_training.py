@@ -83,3 +83,12 @@ def test_model_store_round_trip(spark, fitted):
     assert np.array_equal(loaded, weights)
     with pytest.raises(FileExistsError):
         model_store.save(spark, path, weights, SPEC, vocab, codes, scaler, {})
+
+
+@pytest.mark.parametrize("shards", [1, 4, 7, 16])
+def test_every_shard_gets_its_own_partition(spark, shards):
+    keys = training.shard_keys(spark, shards)
+    assert sorted(keys) == list(range(shards))
+    rows = spark.createDataFrame([(s, k) for s, k in keys.items()], "shard int, _pkey long") \
+        .repartition(shards, "_pkey").select("shard", F.spark_partition_id().alias("p")).collect()
+    assert sorted((r["shard"], r["p"]) for r in rows) == [(s, s) for s in range(shards)]
