@@ -115,9 +115,10 @@ def daily_refresh(spark: SparkSession, base: str, run_date: dt.date = DEFAULT_RU
     scores = spark.read.parquet(scores_path)
     posts = dumps.current_posts(snap["posts"], ["id", "rating", "file_ext", "tag_string", "fav_count", "is_deleted"])
     chosen = curation.curate(scores, dumps.live(posts), pool_ops.pooled_post_ids(snap["pools"]))
-    link = curation.selection_link(chosen)
-    link.write.mode("overwrite").parquet(f"{root}/link-{run_date.isoformat()}")
+    # The link is built from the written selection, so curation runs once.
     chosen.write.mode("overwrite").parquet(f"{root}/curated-{run_date.isoformat()}")
+    link = curation.selection_link(spark.read.parquet(f"{root}/curated-{run_date.isoformat()}"))
+    link.write.mode("overwrite").parquet(f"{root}/link-{run_date.isoformat()}")
     text = ",".join(f"{name}={used[name].isoformat()}" for name in ("posts", "pools", "tags"))
     return spark.read.parquet(f"{root}/link-{run_date.isoformat()}").select(
         F.lit(text).alias("dumps_used"), "n_ids", "query")
