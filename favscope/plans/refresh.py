@@ -107,8 +107,7 @@ def daily_refresh(spark: SparkSession, base: str, run_date: dt.date = DEFAULT_RU
     snap = {name: landing.read_snapshot(spark, f"{root}/landing", name, date) for name, date in used.items()}
     validation.fail_on_live_violations(snap["posts"])
     model_dir = f"{root}/model-{used['posts'].isoformat()}"
-    weights, spec, vocab, codes, stats, _ = scoring.fit_or_load(spark, snap["posts"], snap["tags"], model_dir)
-    features, _, _ = scoring.build_features(scoring.live_inputs(snap["posts"]), vocab, codes, stats)
+    weights, spec, features = scoring.fit_or_load_features(spark, snap["posts"], snap["tags"], model_dir)
     scores_path = f"{root}/scores-{used['posts'].isoformat()}"
     if not landing.committed(spark, scores_path):
         landing.commit_table(scoring.score(features, weights, spec), scores_path)

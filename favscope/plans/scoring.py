@@ -89,9 +89,29 @@ def fit_or_load(spark: SparkSession, posts: DataFrame, tags: DataFrame, model_di
     a committed model unless ``refit`` is set, in which case the new model is
     committed to a fresh folder name next to it.
     """
+    return _fit_or_load(spark, posts, tags, model_dir, refit, spec, **fit_args)[:6]
+
+
+def fit_or_load_features(spark: SparkSession, posts: DataFrame, tags: DataFrame, model_dir: str,
+                         refit: bool = False, spec: mdl.ModelSpec | None = None, **fit_args):
+    """``(weights, spec, features)``: the model at ``model_dir`` and the dump's live posts as its inputs.
+
+    After a fresh fit the feature table the fit trained on is reused: it is
+    checkpointed, so scoring does not rebuild it from the dump a second time.
+    A loaded model builds the features with its own vocabulary, rating codes
+    and scaler, so nothing is refitted.
+    """
+    weights, spec, vocab, codes, stats, _, features = _fit_or_load(spark, posts, tags, model_dir, refit, spec,
+                                                                    **fit_args)
+    if features is None:
+        features, _, _ = build_features(live_inputs(posts), vocab, codes, stats)
+    return weights, spec, features
+
+
+def _fit_or_load(spark, posts, tags, model_dir, refit, spec, **fit_args):
     if model_store.exists(spark, model_dir) and not refit:
         weights, spec, vocab, codes, stats, _ = model_store.load(spark, model_dir)
-        return weights, spec, vocab, codes, stats, False
+        return weights, spec, vocab, codes, stats, False, None
     spec = spec or mdl.ModelSpec()
     inputs = fit_inputs(posts, tags)
     weights, losses = training.fit(inputs["features"], spec, **fit_args)
@@ -100,7 +120,7 @@ def fit_or_load(spark: SparkSession, posts: DataFrame, tags: DataFrame, model_di
     target = model_dir if not model_store.exists(spark, model_dir) else f"{model_dir}-refit"
     model_store.save(spark, target, weights, spec, inputs["vocab"], inputs["codes_df"], inputs["scaler"],
                      {"fit": {k: v for k, v in fit_args.items()}}, training.loss_table(spark, losses))
-    return weights, spec, inputs["vocab"], inputs["codes"], inputs["stats"], True
+    return weights, spec, inputs["vocab"], inputs["codes"], inputs["stats"], True, inputs["features"]
 
 
 def score(features: DataFrame, weights, spec: mdl.ModelSpec) -> DataFrame:
@@ -117,8 +137,7 @@ def score_with_model(spark: SparkSession, posts: DataFrame, tags: DataFrame, mod
     Features are built with the model's own vocabulary, rating codes and
     scaler, so nothing is refitted on a loaded model.
     """
-    weights, spec, vocab, codes, stats, _ = fit_or_load(spark, posts, tags, model_dir, refit, **fit_args)
-    features, _, _ = build_features(live_inputs(posts), vocab, codes, stats)
+    weights, spec, features = fit_or_load_features(spark, posts, tags, model_dir, refit, **fit_args)
     return score(features, weights, spec)
 
 

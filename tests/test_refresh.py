@@ -26,3 +26,16 @@ def test_link_lists_the_written_selection_and_reruns_repeat_it(spark):
     # The rerun loads the committed model and scores, so it must give the same link.
     again = refresh.daily_refresh(spark, base).collect()
     assert again == first
+
+
+def test_scores_after_a_fresh_fit_equal_scores_after_a_reload(spark):
+    """The fit scores with the features it trained on; a reload rebuilds them from the saved model."""
+    from favscope.plans import scoring
+    from favscope.sources import dumps
+
+    base = _base()
+    posts, tags = dumps.load(spark, base, "posts"), dumps.load(spark, base, "tags")
+    model_dir = scoring.default_model_dir(spark, base, "reload-check")
+    fresh = {r["id"]: r["fav_score"] for r in scoring.score_with_model(spark, posts, tags, model_dir).collect()}
+    again = {r["id"]: r["fav_score"] for r in scoring.score_with_model(spark, posts, tags, model_dir).collect()}
+    assert fresh and fresh == again
