@@ -258,19 +258,18 @@ def _matcher(shared, order, rare, near_terms: int, near_span: int):
     return match
 
 
-def contaminated_documents(spark, base: str) -> DataFrame:
-    """Per document: words, words hit by benchmark windows, a digest of the items found, and the verdict.
-
-    A document is contaminated when at least a twentieth of its words are hit.
-    """
-    index = build_index(spark.read.parquet(f"{base}/documents.parquet")).checkpoint()
-    found = find_passages(index, spark.read.parquet(f"{base}/benchmark.parquet"))
+def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``find_passages`` over ``documents``, with ``n_hit`` and ``contaminated``: at least a twentieth of the words are hit."""
+    found = find_passages(build_index(documents).checkpoint(), benchmark)
     n_hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
-    return found.withColumn("n_hit", n_hit).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"),
-        F.size("near_items").cast("long").alias("n_near_items"))
+    return found.withColumn("n_hit", n_hit).withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
-def is_contaminated():
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+def contaminated_documents(spark, base: str) -> DataFrame:
+    """Per document: words, words hit by benchmark windows, a digest of the items found, and the verdict."""
+    found = contaminated(spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"))

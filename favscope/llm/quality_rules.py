@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def default_rules(text: str = "text") -> list[Rule]:
     return [
         Rule("word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
         Rule("symbols", 10 * F.col("n_symbols") > F.col("n_words")),
-        Rule("repeated_lines", 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
+        Rule("repeated_lines", (F.col("n_dup_lines") >= 3) & (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))),
         Rule("capitals", 2 * F.regexp_count(value, F.lit(r"\p{Lu}")) > F.col("word_chars")),
         Rule("few_letters", 2 * F.regexp_count(value, F.lit(r"\p{L}")) < F.col("word_chars")),
         Rule("cut_lines", 10 * F.regexp_count(value, F.lit(r"(\.\.\.|…)[\x20\x09\x0B-\x0D]*(\n|$)")) > 3 * F.col("n_lines")),
@@ -79,7 +80,9 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"), "_runs": runs})
         .drop("_words", "_lines").withColumn("_ordered", ordered).drop("_runs")
         .withColumn("_places", places).drop("_ordered")
-        .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_places"))
+        .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
+        # Filters on the counts stay above a generator. Pushed below, they would evaluate every step again.
+        .select(*df.columns, F.inline(F.array(F.struct(*MEASURES)))))
 
 
 def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:

@@ -168,13 +168,13 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text", keep: tuple[s
           out: str = "score") -> DataFrame:
     """The columns ``keep`` and ``out``: how likely each text is toxic, from 0 to 1."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    rows = df.select(*keep, F.col(text).alias("_text"))
+    rows = df.select(*dict.fromkeys([*keep, text]))
 
     def run(batches):
         table, known = shared.value.table(), shared.value
         for batch in batches:
             total = np.full(batch.num_rows, known.intercept)
-            for row, n, found in _gram_slices(batch["_text"]):
+            for row, n, found in _gram_slices(batch[text]):
                 texts, ids = _known(found, known.grams, table)
                 total[row:row + n] += np.bincount(texts, known.weights[ids], n)
             scores = pa.array(1.0 / (1.0 + np.exp(-np.clip(total, -700, 700))))
