@@ -11,8 +11,9 @@ Two documents at similarity 0.85 share one of 32 bands with probability
 1 - (1 - 0.85^4)^32, which is above 0.9999999999.
 
 Groups of copies never turn into all their pairs. Documents with equal sets are
-one class. Within a band, every class is first compared with one centre only;
-pairs are formed between classes that are still in different components.
+one class. Every class is first compared with a single centre, the smallest class
+that it shares a band with. Further pairs are formed only between classes that are
+still in different components.
 
 Texts are lower-cased for A-Z, and words are runs of anything but blanks. Null,
 empty and blank texts have an empty set and are linked with nothing. A row
@@ -179,6 +180,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose classes are in different components."""
+    sides = [labels.select(F.col("node").alias(c), F.col("component").alias(f"c{c}")) for c in ("a", "b")]
+    return pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").where(
+        F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
+
+
 def _open_pairs(bands: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of classes in one bucket but in different components.
 
@@ -214,9 +222,14 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     bands = _bands(nodes)
     centres = bands.groupBy("band", "key").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
     shared = bands.join(centres.drop("size"), ["band", "key"]).checkpoint()
-    first = shared.where("a != node").select("a", F.col("node").alias("b")).distinct()
-    links = _verified(_likely(first, nodes), texts).checkpoint()
-    rest = _open_pairs(shared.drop("a"), components(links)).join(first, ["a", "b"], "left_anti")
+    tested = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
+    links = _verified(_likely(tested, nodes), texts).checkpoint()
+    labels = components(links)
+    # Only now the other centres, and then the other classes, and of these only what no link has joined yet.
+    others = _apart(shared.where("a != node").select("a", F.col("node").alias("b")).distinct(), labels).join(
+        tested, ["a", "b"], "left_anti")
+    links = links.union(_verified(_likely(others, nodes), texts)).checkpoint()
+    rest = _open_pairs(shared.drop("a"), components(links)).join(tested, ["a", "b"], "left_anti")
     labels = components(links.union(_verified(_likely(rest, nodes), texts)))
     named = classes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     linked = rows.where("n_shingles > 0").join(named, same).select("doc_id", "n_shingles", "component_id")

@@ -123,33 +123,47 @@ def _block(shard: int, start: int, doc_ids: list, coded: list[bytes], width: int
         **{k: pa.array([v.tobytes()], pa.binary()) for k, v in binary.items()}, "payload": pa.array([b"".join(coded)], pa.binary())})
 
 
+class _Encoder:
+    """A tokenizer and the ids of the units it has met, which a worker keeps from task to task."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.definition, self.tokenizer, self.coded = definition, Tokenizer.from_str(definition), {}
+
+    def __reduce__(self):
+        return _Encoder, (self.definition,)
+
+    def learn(self, units: set[str], kind: str) -> None:
+        if len(self.coded) > _CACHED:
+            self.coded.clear()
+        new = list(units - self.coded.keys())
+        for unit, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.coded[unit] = np.array(code.ids, kind).tobytes()
+
+
 def write_shards(documents: DataFrame, path: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
                  end_id: int = 0) -> None:
     """Tokenize all texts and write them to ``path`` as shard blocks, each document followed by ``end_id``."""
-    from tokenizers import Tokenizer
-
-    width = 2 if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else 4
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())
+        encoder = _Encoder(file.read())
+    width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def encode(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
+        encoder = shared.value
         end, kind = np.array([end_id], f"<u{width}").tobytes(), f"<u{width}"
-        cache, doc_ids, coded, size, start = {}, [], [], 0, 0
+        doc_ids, coded, size, start = [], [], 0, 0
         shard = TaskContext.get().partitionId()
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             for first in range(0, len(ids), 500):
                 units = [_UNITS.findall(t or "") for t in batch["text"].slice(first, 500).to_pylist()]
-                if len(cache) > _CACHED:
-                    cache.clear()
-                new = list({unit for words in units for unit in words} - cache.keys())
-                for unit, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    cache[unit] = np.array(code.ids, kind).tobytes()
+                encoder.learn({unit for words in units for unit in words}, kind)
                 for key, words in zip(ids[first:first + 500], units):
                     doc_ids.append(key)
-                    coded.append(b"".join(map(cache.__getitem__, words)) + end)
+                    coded.append(b"".join(map(encoder.coded.__getitem__, words)) + end)
                     size += len(coded[-1]) // width
                     if size >= BLOCK_IDS:
                         yield _block(shard, start, doc_ids, coded, width)
