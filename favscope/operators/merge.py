@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from favscope.sources.dumps import one_row_per_post
@@ -12,7 +12,9 @@ MERGED_COLUMNS = ("id", "created_at", "updated_at", "rating", "tag_string", "fav
 
 
 def upsert(stored: DataFrame | None, dump_rows: DataFrame, columns=MERGED_COLUMNS) -> DataFrame:
-    """Rows of ``dump_rows`` (one dump, reduced to one row per id) replace stored rows of the same id.
+    """Rows of ``dump_rows`` (one dump, reduced to one row per id) replace stored rows of the same id and no newer dump.
+
+    Dumps may arrive in any order: per id, the newest dump that has it wins.
 
     Ids missing from the dump keep their stored row: absence is not deletion.
     Applying the same dump twice gives the same table.
@@ -21,5 +23,6 @@ def upsert(stored: DataFrame | None, dump_rows: DataFrame, columns=MERGED_COLUMN
     newest = one_row_per_post(dump_rows.select(*[c for c in keep if c in dump_rows.columns])).select(*columns)
     if stored is None:
         return newest
-    old = stored.select(*columns).join(newest.select("id"), on="id", how="left_anti")
-    return newest.unionByName(old)
+    both = newest.withColumn("_new", F.lit(1)).unionByName(stored.select(*columns).withColumn("_new", F.lit(0)))
+    order = Window.partitionBy("id").orderBy(F.col("dump_date").desc_nulls_last(), F.col("_new").desc())
+    return both.withColumn("_place", F.row_number().over(order)).where("_place = 1").select(*columns)

@@ -281,12 +281,10 @@ def onecycle_lr(step, total: int, peak: float = PEAK_LR, pct_start=0.3, pct_fina
     return float(values[-1])
 
 
-def momentum_decay(step, total: int, peak: float = PEAK_LR) -> float:
-    return 0.85 + 0.1 * onecycle_lr(step, total, peak) / peak
-
-
 @dataclass
 class TrainState:
+    """Weights with Adam's running means of squared gradients (``scales``) and of gradients (``moment``)."""
+
     weights: np.ndarray
     scales: np.ndarray
     moment: np.ndarray
@@ -294,41 +292,29 @@ class TrainState:
 
     @staticmethod
     def fresh(weights: np.ndarray) -> "TrainState":
-        return TrainState(weights, np.ones_like(weights), np.zeros_like(weights), 0)
-
+        return TrainState(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
 
-def sam_update(state: TrainState, batch: Batch, spec: ModelSpec, total_steps: int, rng: np.random.Generator,
-               kind: str = "l2", q: float = 0.99, peak: float = PEAK_LR, dtype=np.float32):
-    """One sharpness-aware update; returns ``(new_state, loss)``.
 
-    1. gradient ``g1`` at the weights plus unit noise scaled by ``1 / (sqrt(s) B)``;
-    2. ascent ``a = 0.01 g1 / s``;
-    3. ``s = 0.99 (sqrt(s) |g1| + 0.1) + 0.01 g1``;
-    4. ``g2``, the gradient at ``w + a``, divided by ``max(|g2|, 1e-5)``;
-    5. momentum ``m = beta m + (1 - beta) g2`` with the decay of the previous step;
-    6. ``w -= lr * (m / (1 - beta^n)) / (s / (1 - 0.99^n))`` with the new step ``n``.
+def sharpness_aware_update(state: TrainState, batch: Batch, spec: ModelSpec, total_steps: int, kind: str = "l2",
+                           q: float = 0.99, peak: float = PEAK_LR, radius: float = 0.05, dtype=np.float32):
+    """One sharpness-aware minimisation step (Foret et al., 2021) on top of Adam; returns ``(new_state, loss)``.
 
-    The reported loss is the batch objective at ``w + a``. Both gradients are
-    computed in ``dtype`` (single precision by default, as the network is meant
-    to run; about twice as fast as double); the optimiser state stays double.
+    The weights first climb to the worst point within ``radius``, along the
+    gradient. Adam (Kingma and Ba, 2015, with its usual constants) then steps
+    from the original weights by the gradient at that point. The loss is the
+    batch objective at the original weights. Gradients are computed in
+    ``dtype``; the optimiser's state stays in double precision.
     """
-    w, s, m = state.weights, state.scales, state.moment
-    bsz = len(batch)
-    noise = rng.standard_normal(w.shape) * (1.0 / np.sqrt(s)) / bsz
-    _, g1 = loss_and_grad((w + noise).astype(dtype), batch, spec, kind, q)
-    g1 = g1.astype(np.float64)
-    ascent = 0.01 * g1 / s
-    s_new = 0.99 * (np.sqrt(s) * np.abs(g1) + 0.1) + 0.01 * g1
-    loss, g2 = loss_and_grad((w + ascent).astype(dtype), batch, spec, kind, q)
-    g2 = g2.astype(np.float64)
-    g2 = g2 / max(float(np.linalg.norm(g2)), 1e-5)
-    beta_prev = momentum_decay(state.step, total_steps, peak)
-    m_new = beta_prev * m + (1.0 - beta_prev) * g2
-    n = state.step + 1
-    beta = momentum_decay(n, total_steps, peak)
-    lr = onecycle_lr(n, total_steps, peak)
-    w_new = w - lr * (m_new / (1.0 - beta ** n)) / (s_new / (1.0 - 0.99 ** n))
-    return TrainState(w_new, s_new, m_new, n), loss
+    loss, slope = loss_and_grad(state.weights.astype(dtype), batch, spec, kind, q)
+    climb = radius * slope / (np.linalg.norm(slope) + 1e-12)
+    _, slope = loss_and_grad((state.weights + climb).astype(dtype), batch, spec, kind, q)
+    slope = slope.astype(np.float64)
+    step = state.step + 1
+    moment = 0.9 * state.moment + 0.1 * slope
+    scales = 0.999 * state.scales + 0.001 * slope**2
+    size = np.sqrt(scales / (1 - 0.999**step)) + 1e-8
+    weights = state.weights - onecycle_lr(step, total_steps, peak) * moment / (1 - 0.9**step) / size
+    return TrainState(weights, scales, moment, step), loss
 
 
 # --------------------------------------------------------------------------- weight tables

@@ -17,6 +17,8 @@ from favscope.sources.dumps import latest_dump
 
 # The content rating labels a post may carry.
 RATING_LABELS = ("e", "q", "s")
+# Their codes in model inputs, whichever of them a dump happens to hold.
+FEATURE_RATING_CODES = {label: code for code, label in enumerate(RATING_LABELS)}
 
 
 def tag_vocabulary(tags: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from favscope.operators import curation, merge, pools as pool_ops, validation
 from favscope.plans import scoring
-from favscope.session import checkpoint_root
+from favscope.session import checkpoint_root, qualified_path
 from favscope.sources import dumps, landing
 from favscope.sources.dumps import WINNER_ORDER_SQL
 
@@ -24,7 +23,7 @@ DEFAULT_RUN_DATE = dt.date(2026, 12, 1)
 
 
 def work_dir(spark: SparkSession, base: str, name: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified_path(spark, base).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/favscope/{name}-{digest}"
 
 
@@ -55,24 +54,22 @@ def merge_posts_dump(spark: SparkSession, base: str, store: str | None = None) -
     """Upsert the newest posts dump into a stored table that holds the previous dump.
 
     The store keeps versions ``v0001``, ``v0002``... each committed atomically;
-    the newest committed version is the table. A dump already merged (its
-    date is the store's newest) is not merged again.
+    the newest committed version is the table. Dumps may arrive in any order,
+    and each is merged once: a small committed table marks its date.
     """
     store = store or work_dir(spark, base, "posts-store")
     posts = dumps.load(spark, base, "posts")
     dates = sorted(r[0] for r in posts.select("dump_date").distinct().collect())
-    current = None
     for date in dates:
+        done = f"{store}/merged-{date}"
+        if landing.committed(spark, done):
+            continue
         version = _latest_version(spark, store)
         stored = spark.read.parquet(version) if version else None
-        if stored is not None and stored.agg(F.max("dump_date")).first()[0] >= date:
-            current = stored
-            continue
         merged = merge.upsert(stored, posts.where(F.col("dump_date") == F.lit(date)))
-        target = f"{store}/v{_version_number(version) + 1:04d}"
-        landing.commit_table(merged, target)
-        current = spark.read.parquet(target)
-    return current.select(*merge.MERGED_COLUMNS)
+        landing.commit_table(merged, f"{store}/v{_version_number(version) + 1:04d}")
+        landing.commit_table(spark.range(1), done)
+    return spark.read.parquet(_latest_version(spark, store)).select(*merge.MERGED_COLUMNS)
 
 
 def _version_number(path: str | None) -> int:

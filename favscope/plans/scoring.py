@@ -9,7 +9,6 @@ a feature table and reports, per post, the expected standardised favourites
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from favscope.operators import features as feat, model as mdl, prepare as prep, training, vocabulary as vocab_ops
 from favscope.operators.ordered import DEFAULT_MAX_ROWS
-from favscope.session import checkpoint_root, ensure_checkpoint_dir
+from favscope.session import checkpoint_root, ensure_checkpoint_dir, qualified_path
 from favscope.sources import dumps, model_store
 
 POST_INPUT_COLUMNS = ["id", "uploader_id", "created_at", "rating", "tag_string", "fav_count", "up_score",
@@ -65,10 +64,8 @@ def fit_inputs(posts: DataFrame, tags: DataFrame, persist: bool = True):
     if persist:
         ensure_checkpoint_dir(vocab.sparkSession)
         vocab = vocab.checkpoint(eager=True)
-    codes_df = vocab_ops.rating_codes(live)
-    if persist:
-        codes_df = codes_df.checkpoint(eager=True)
-    codes = {r["label"]: r["code"] for r in codes_df.collect()}
+    codes = dict(vocab_ops.FEATURE_RATING_CODES)
+    codes_df = live.sparkSession.createDataFrame(list(codes.items()), "label string, code int")
     features, table, stats = build_features(live, vocab, codes, persist=persist)
     if persist:
         live.unpersist()
@@ -77,7 +74,7 @@ def fit_inputs(posts: DataFrame, tags: DataFrame, persist: bool = True):
 
 def default_model_dir(spark: SparkSession, base: str, name: str = "model") -> str:
     """A model folder under ``spark.checkpoint.dir``, one per input folder."""
-    digest = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified_path(spark, base).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/favscope/{name}-{digest}"
 
 

@@ -48,6 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from every working directory for a path that is absolute."""
+    name = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(name).toString()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at ``spark.checkpoint.dir`` so ``checkpoint()`` can cut lineage."""
     root = checkpoint_root(spark)

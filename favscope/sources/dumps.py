@@ -53,17 +53,19 @@ def read_csv_dumps(spark: SparkSession, path: str, name: str) -> DataFrame:
     not use are ignored, and a missing one is an error. All files under
     ``path`` must share one header (Spark maps columns by the first file's
     header); a file whose header differs fails the scan. An empty field reads
-    as null: CSV cannot tell an empty text from a missing one.
+    as null, because CSV cannot tell an empty text from a missing one, except in ``tag_string``: a post
+    without tags has an empty one.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).option("enforceSchema", False).csv(path))
+           .option("inferSchema", False).option("enforceSchema", False).option("nullValue", "\0").csv(path))
     types = DUMP_TYPES[name]
     missing = [c for c in types if c not in raw.columns]
     if missing:
         raise ValueError(f"{name} dump lacks columns {missing}")
     date_text = F.regexp_extract(F.col("_metadata.file_name"), DUMP_DATE_PATTERN, 1)
     return raw.select(
-        *[F.col(c).try_cast(t).alias(c) for c, t in types.items()],
+        *[(F.coalesce(c, F.lit("")) if c == "tag_string" else F.nullif(F.col(c), F.lit("")).try_cast(t)).alias(c)
+          for c, t in types.items()],
         F.to_date(F.nullif(date_text, F.lit(""))).alias("dump_date"),
     )
 

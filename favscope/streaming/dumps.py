@@ -126,8 +126,8 @@ def score_new_posts(spark: SparkSession, posts_path: str, out_root: str, weights
 
     Within a micro-batch rows are reduced to one per id and prepared with the
     model's vocabulary, codes and scaler; a creation time missing in the
-    batch is filled from the batch's next post. A row already scored with the
-    same content is not scored again. Returns ``id, dump_date, fav_score``.
+    batch is filled from the batch's next post. A row whose content
+    equals what was last scored for its id is not scored again. Returns ``id, dump_date, fav_score``.
     """
     from favscope.operators import training
     from favscope.plans.scoring import build_features
@@ -142,8 +142,10 @@ def score_new_posts(spark: SparkSession, posts_path: str, out_root: str, weights
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         cur = one_row_per_post(batch, newest_dump_first=True).withColumn("_content", F.xxhash64(*[F.col(c) for c in content]))
         try:
-            seen = spark.read.parquet(scored_path).select("id", "_content")
-            cur = cur.join(seen, on=["id", "_content"], how="left_anti")
+            # A batch delivered again must not see its own scores, and only a row's latest content counts.
+            seen = spark.read.parquet(scored_path).where(F.col("batch") < batch_id)
+            latest = seen.groupBy("id").agg(F.max_by("_content", "batch").alias("_content"))
+            cur = cur.join(latest, on=["id", "_content"], how="left_anti")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise

@@ -40,11 +40,19 @@ def test_gradient_matches_finite_differences(kind):
 def test_update_is_deterministic_and_moves_weights():
     w = mdl.init_weights(SMALL, 2)
     b = _batch(SMALL)
-    s1, l1 = mdl.sam_update(mdl.TrainState.fresh(w), b, SMALL, 10, np.random.default_rng(4))
-    s2, l2 = mdl.sam_update(mdl.TrainState.fresh(w), b, SMALL, 10, np.random.default_rng(4))
+    s1, l1 = mdl.sharpness_aware_update(mdl.TrainState.fresh(w), b, SMALL, 10)
+    s2, l2 = mdl.sharpness_aware_update(mdl.TrainState.fresh(w), b, SMALL, 10)
     assert l1 == l2 and np.array_equal(s1.weights, s2.weights)
     assert s1.step == 1 and not np.array_equal(s1.weights, w)
-    assert np.all(np.isfinite(s1.weights)) and np.all(s1.scales > 0)
+    assert np.all(np.isfinite(s1.weights)) and np.all(s1.scales >= 0) and np.any(s1.scales > 0)
+
+
+def test_updates_lower_the_loss():
+    state, b, losses = mdl.TrainState.fresh(mdl.init_weights(SMALL, 6)), _batch(SMALL, 64), []
+    for _ in range(200):
+        state, loss = mdl.sharpness_aware_update(state, b, SMALL, 200, peak=1e-2)
+        losses.append(loss)
+    assert losses[-1] < 0.5 * losses[0]
 
 
 def test_schedule_shape():

@@ -3,6 +3,10 @@
 import os
 import urllib.parse
 
+from pyspark.sql import functions as F
+
+from conftest import sf_dir
+from favscope.operators import merge
 from favscope.plans import refresh
 
 
@@ -39,3 +43,15 @@ def test_scores_after_a_fresh_fit_equal_scores_after_a_reload(spark):
     fresh = {r["id"]: r["fav_score"] for r in scoring.score_with_model(spark, posts, tags, model_dir).collect()}
     again = {r["id"]: r["fav_score"] for r in scoring.score_with_model(spark, posts, tags, model_dir).collect()}
     assert fresh and fresh == again
+
+
+def test_dumps_merge_in_any_order(spark):
+    posts = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "posts.parquet"))
+    days = [posts.where(F.col("dump_date") == r[0]) for r in posts.select("dump_date").distinct().orderBy("dump_date").collect()]
+    forward, backward = None, None
+    for day in days:
+        forward = merge.upsert(forward, day)
+    for day in reversed(days):
+        backward = merge.upsert(backward, day)
+    assert forward.count() == posts.select("id").distinct().count()
+    assert forward.exceptAll(backward).count() == 0 and backward.exceptAll(forward).count() == 0

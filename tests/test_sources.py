@@ -23,8 +23,9 @@ def test_posts_round_trip_through_gzip_csv(spark):
     got = read_csv_dumps(spark, folder, "posts")
     want = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "posts.parquet"))
     cols = list(DUMP_TYPES["posts"]) + ["dump_date"]
-    # CSV writes an empty text and a null alike, and both read back as null.
-    want = want.select(*[(F.nullif(want[c], F.lit("")) if DUMP_TYPES["posts"].get(c) == "string" else want[c])
+    # CSV writes an empty text and a null alike. Both read back as null, but a post without tags keeps its empty text.
+    want = want.select(*[(F.nullif(want[c], F.lit("")) if DUMP_TYPES["posts"].get(c) == "string" and c != "tag_string"
+                          else want[c])
                          .cast(got.schema[c].dataType).alias(c) for c in cols])
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of_duck, rows_of_spark
+from conftest import duck, rows_of_duck, rows_of_spark, sf_dir
 from favscope.streaming import dumps as streams
 
 UPSERT_SQL = """
@@ -59,3 +59,27 @@ def test_ingest_counts_newest_dump(spark):
     assert [(r["table_name"], r["dump_date"], r["rows"]) for r in got] == [("posts", want[0], want[1])]
     snap = streams.snapshot(spark, out, "posts")
     assert snap.count() == want[1]
+
+
+def test_a_batch_delivered_again_keeps_its_scores(spark, monkeypatch):
+    from favscope.operators import training
+    from favscope.plans import scoring
+
+    monkeypatch.setattr(scoring, "build_features", lambda rows, *args, **kwargs: (rows, None, None))
+    monkeypatch.setattr(training, "predict", lambda rows, *args: rows.select("id", F.lit(1.0).alias("fav_score")))
+    batches = []
+    monkeypatch.setattr(streams, "_run", lambda writer, checkpoint: [writer(*batch) for batch in batches])
+
+    class Stream:
+        writeStream = property(lambda self: self)
+
+        def foreachBatch(self, write):
+            return write
+
+    monkeypatch.setattr(streams, "dump_stream", lambda *args: Stream())
+    posts = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "posts.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batches[:] = [(posts, 0)]
+    first = streams.score_new_posts(spark, "", out, None, None, None, {}, {}).count()
+    batches[:] = [(posts, 0), (posts, 1)]
+    assert first > 0 and streams.score_new_posts(spark, "", out, None, None, None, {}, {}).count() == first
