@@ -180,13 +180,6 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose classes are in different components."""
-    sides = [labels.select(F.col("node").alias(c), F.col("component").alias(f"c{c}")) for c in ("a", "b")]
-    return pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").where(
-        F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-
-
 def _open_pairs(bands: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of classes in one bucket but in different components.
 
@@ -224,11 +217,6 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     shared = bands.join(centres.drop("size"), ["band", "key"]).checkpoint()
     tested = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
     links = _verified(_likely(tested, nodes), texts).checkpoint()
-    labels = components(links)
-    # Only now the other centres, and then the other classes, and of these only what no link has joined yet.
-    others = _apart(shared.where("a != node").select("a", F.col("node").alias("b")).distinct(), labels).join(
-        tested, ["a", "b"], "left_anti")
-    links = links.union(_verified(_likely(others, nodes), texts)).checkpoint()
     rest = _open_pairs(shared.drop("a"), components(links)).join(tested, ["a", "b"], "left_anti")
     labels = components(links.union(_verified(_likely(rest, nodes), texts)))
     named = classes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
