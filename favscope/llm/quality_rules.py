@@ -58,7 +58,8 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, BLANK))
     lines = F.filter(F.split(value, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
     runs = F.when(F.size("_words") >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size("_words") - (WINDOW - 1)), lambda k: F.xxhash64(F.slice("_words", k, WINDOW))))
+        # Word by word, because slice() copies the whole array each time.
+        F.sequence(F.lit(0), F.size("_words") - WINDOW), lambda k: F.xxhash64(*[F.get("_words", k + i) for i in range(WINDOW)])))
     # Only texts with a repeated run pay for sorting their runs.
     ordered = F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), F.sort_array(
         F.transform("_runs", lambda run, place: F.struct(run.alias("run"), place.alias("place")))))
