@@ -10,16 +10,17 @@ dealt out in order, by ranges that may cut a conversation. Each cut piece
 reports its cheapest cost between every pair of roles; from those few numbers
 the best roles at the cuts follow, and every piece is solved by itself.
 
-Turns are ordered by number, then role, then text. A null or unknown role takes
-any role at a small cost, a null text is empty, repeated turns are merged like
-any two turns of one role, and turns without a conversation id form one
-conversation.
+Turns are ordered by number, then role, then text. Roles are read without regard
+to case (A-Z). A null or unknown role takes any role at a small cost, a null text
+is empty, repeated turns are merged like any two turns of one role, and turns
+without a conversation id form one conversation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -144,7 +145,7 @@ def format_chats(conversations: DataFrame, conv_id: str = "conv_id", turn: str =
     The ``rendered`` texts of a conversation, joined in the order of ``place``, are the conversation as one string.
     """
     rows = conversations.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"),
-                                F.lower(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+                                F.translate(role, ascii_uppercase, ascii_lowercase).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     order = ["conv_id", "turn", "role", F.xxhash64("text")]
     turns = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     cuts = _cuts(turns, costs)
