@@ -68,6 +68,16 @@ class PieceModel:
                 self.single[ord(piece)] = k
         self.longer = sorted((piece for piece in self.ids if len(piece) > 1), key=len)
         self.longer_ids = np.array([self.ids[piece] for piece in self.longer])
+        self.sizes = np.array([len(piece) for piece in self.longer])
+        # The least and greatest sort key of a suffix that begins with each piece; a key holds ``width`` letters.
+        self.width = 64 // self.bits
+        self.low, self.high = np.zeros(len(self.longer), np.uint64), np.zeros(len(self.longer), np.uint64)
+        for k, piece in enumerate(self.longer):
+            code = 0
+            for c in piece[:self.width]:
+                code = code << self.bits | int(self.letters[ord(c)])
+            free = self.bits * (self.width - min(len(piece), self.width))
+            self.low[k], self.high[k] = code << free, (code << free) + (1 << free) - 1
         # What a worker has learnt, kept from task to task.
         self.apart: dict[int, bool] = {}
         self.coded: dict[str, bytes] = {}
@@ -97,22 +107,14 @@ class PieceModel:
     def edges(self, chars: np.ndarray):
         """Start, length and id of every place in ``chars`` where a piece of two or more characters stands."""
         letters = self.letters[chars]
-        width = 64 // self.bits
+        width, size = self.width, self.sizes
         padded = np.concatenate([letters, np.zeros(width, np.uint64)])
         keys = np.zeros(len(chars), np.uint64)
         for k in range(width):
             keys = (keys << np.uint64(self.bits)) | padded[k:k + len(chars)]
         suffixes = np.argsort(keys)
         ordered = keys[suffixes]
-        size = np.array([len(piece) for piece in self.longer])
-        low, high = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64)
-        for k, piece in enumerate(self.longer):
-            code = 0
-            for c in piece[:width]:
-                code = code << self.bits | int(self.letters[ord(c)])
-            free = self.bits * (width - min(len(piece), width))
-            low[k], high[k] = code << free, (code << free) + (1 << free) - 1
-        first, last = np.searchsorted(ordered, low, "left"), np.searchsorted(ordered, high, "right")
+        first, last = np.searchsorted(ordered, self.low, "left"), np.searchsorted(ordered, self.high, "right")
         count = last - first
         at = suffixes[np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)]
         which = np.repeat(np.arange(len(size)), count)
@@ -155,7 +157,7 @@ class PieceModel:
             here = here[~heads[here]]
         ends = np.flatnonzero(path)
         ids, bounds = last[ends].astype(np.int32), np.searchsorted(ends, np.append(begins, len(chars)), "right")
-        out = []
+        out, raw = [], ids.tobytes()
         lacking = set(np.searchsorted(begins, ends[ids < 0], "left").tolist())
         for k, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
             if k + 1 in lacking or k in lacking:
@@ -163,7 +165,7 @@ class PieceModel:
                     ids[x:x + 1].tobytes() if ids[x] >= 0 else
                     self.byte_ids[list(chr(chars[ends[x] - 1]).encode())].tobytes() for x in range(a, b)))
             else:
-                out.append(ids[a:b].tobytes())
+                out.append(raw[4 * a:4 * b])
         return out
 
 
@@ -181,8 +183,9 @@ def encode(df: DataFrame, model: PieceModel, text: str = "text", out: str = "ids
             texts = batch[text].to_pylist()
             for first in range(0, len(texts), 500):
                 units = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[first:first + 500]]
-                if len(cache) > _CACHED:
-                    cache.clear()
+                if len(cache) > _CACHED:  # the units met first are the commonest
+                    for unit in list(cache)[_CACHED // 2:]:
+                        del cache[unit]
                 new = list({unit for words in units for unit in words} - cache.keys())
                 if new:
                     cache.update(zip(new, pieces.encode_units(new)))
