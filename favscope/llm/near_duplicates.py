@@ -7,8 +7,8 @@ that share a band of four registers are candidates. Their similarity is then
 estimated from all registers, corrected for registers that agree by accident,
 and candidates that could reach the threshold are verified on the full sets.
 
-Two documents at similarity 0.85 share one of 32 bands with probability
-1 - (1 - 0.85^4)^32, which is above 0.9999999999.
+Two documents at similarity 0.8 share one of 32 bands with probability
+1 - (1 - 0.8^4)^32, which is above 0.9999999.
 
 Groups of copies never turn into all their pairs. Documents with equal sets are
 one class. Every class is first compared with a single centre, the smallest class
@@ -34,7 +34,7 @@ from favscope.operators.joins import broadcast_if_small
 SHINGLE = 5
 REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
-THRESHOLD = 0.85
+THRESHOLD = 0.8
 HOT_BUCKET = 64
 
 
@@ -78,12 +78,12 @@ def registers(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out.reshape(-1, REGISTERS)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray):
+def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, threshold: float = THRESHOLD):
     """Estimated Jaccard similarity of sketched sets, and its standard error at the threshold."""
     used = np.maximum(((a > 0) | (b > 0)).sum(axis=1), 1)
     equal = ((a == b) & (a > 0)).sum(axis=1)
     accidental = 0.17 / (1 << MANTISSA_BITS) * 4 * n_a * n_b / (n_a + n_b) ** 2
-    return equal / used - accidental, np.sqrt(THRESHOLD * (1 - THRESHOLD) / used)
+    return equal / used - accidental, np.sqrt(threshold * (1 - threshold) / used)
 
 
 def sketches(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,45 +118,51 @@ def _bands(classes: DataFrame) -> DataFrame:
     return classes.select("node", "registers").mapInArrow(run, "node long, band int, key long")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose estimate is within five standard errors of the threshold or above."""
     def run(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
-            value, error = estimate(a, b, batch["na"].to_numpy(), batch["nb"].to_numpy())
-            yield batch.select(["a", "b"]).filter(pa.array(value + 5 * error >= THRESHOLD))
+            value, error = estimate(a, b, batch["na"].to_numpy(), batch["nb"].to_numpy(), threshold)
+            yield batch.select(["a", "b"]).filter(pa.array(value + 5 * error >= threshold))
 
     sides = [classes.select(F.col("node").alias(c), F.col("registers").alias(f"r{c}"), F.col("n_shingles").alias(f"n{c}"))
              for c in ("a", "b")]
     smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(smaller >= THRESHOLD * larger).mapInArrow(
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * smaller >= round(100 * threshold) * larger).mapInArrow(
         run, "a long, b long")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs with similarity ``THRESHOLD`` or more on their full sets."""
-    def sets(batches):
-        for batch in batches:
-            for row, offsets, data in text_slices(batch["text"]):
-                values, bounds = shingle_sets(data, offsets)
-                yield pa.record_batch({"node": batch["node"].slice(row, len(offsets) - 1), "shingles": pa.array(
-                    [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+def _each_set(texts: pa.Array):
+    """The shingle set of each text in turn."""
+    for _, offsets, data in text_slices(texts):
+        values, bounds = shingle_sets(data, offsets)
+        yield from (values[x:y] for x, y in zip(bounds, bounds[1:]))
+
 
+def _verified(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with similarity ``threshold`` or more on their full sets.
+
+    Texts are shuffled instead of sets, because text compresses well and fingerprints do not.
+    """
     def compare(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["sa"], batch["sb"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= round(100 * THRESHOLD) * (len(x) + len(y) - both))
+            nodes, keep, last, centre = batch["a"].to_numpy(), [], None, None
+            first = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]][:len(nodes)])  # pairs of one centre lie together
+            centres = _each_set(batch["text_a"].take(pa.array(first)))
+            for node, other in zip(nodes.tolist(), _each_set(batch["text_b"])):
+                if node != last:
+                    last, centre = node, next(centres)
+                both = len(np.intersect1d(centre, other, assume_unique=True))
+                keep.append(100 * both >= round(100 * threshold) * (len(centre) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = documents.join(broadcast_if_small(wanted), "node").dropDuplicates(["node"])
-    known = texts.mapInArrow(sets, "node long, shingles binary")
-    return (pairs.join(known.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(known.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-            .mapInArrow(compare, "a long, b long"))
+    sides = [texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")]
+    return pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "text_a", "text_b").mapInArrow(
+        compare, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -184,7 +190,7 @@ def _open_pairs(bands: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of classes in one bucket but in different components.
 
     A bucket of more than ``HOT_BUCKET`` such classes is split by every other band first: documents at the
-    threshold share two or more of the 32 bands with probability above 0.9999999.
+    threshold share two or more of the 32 bands with probability above 0.99999.
     """
     rows = bands.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     key = ["band", "key"]
@@ -203,8 +209,11 @@ def _open_pairs(bands: DataFrame, labels: DataFrame) -> DataFrame:
         across(finer, [*key, "band2", "key2"])).distinct()
 
 
-def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable) and ``kept`` (it is that id)."""
+def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable) and ``kept`` (it is that id).
+
+    Documents are linked from a similarity of ``threshold`` on, a whole number of hundredths and at least 0.8.
+    """
     rows = sketches(documents, doc_id, text).checkpoint()
     same = ["n_shingles", "low", "high"]
     classes = rows.where("n_shingles > 0").groupBy(*same).agg(
@@ -216,10 +225,15 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     centres = bands.groupBy("band", "key").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
     shared = bands.join(centres.drop("size"), ["band", "key"]).checkpoint()
     tested = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
-    links = _verified(_likely(tested, nodes), texts).checkpoint()
-    rest = _open_pairs(shared.drop("a"), components(links)).join(tested, ["a", "b"], "left_anti")
-    labels = components(links.union(_verified(_likely(rest, nodes), texts)))
-    named = classes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    groups = components(_verified(_likely(tested, nodes, threshold), texts, threshold))
+    rest = _open_pairs(shared.drop("a"), groups).join(tested, ["a", "b"], "left_anti")
+    across = _verified(_likely(rest, nodes, threshold), texts, threshold)
+    for side in ("a", "b"):  # a further link joins whole groups
+        named = groups.select(F.col("node").alias(side), "component")
+        across = across.join(named, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+    joined = components(across).select(F.col("node").alias("group"), F.col("component").alias("component_id"))
+    named = (classes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).join(joined, "group", "left")
+             .select(*same, F.coalesce("component_id", "group").alias("component_id")))
     linked = rows.where("n_shingles > 0").join(named, same).select("doc_id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"),
@@ -227,5 +241,5 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def near_duplicate_documents(spark, base: str) -> DataFrame:
-    """Group the near-duplicates among all documents; ``kept`` marks one of each group."""
-    return near_duplicates(spark.read.parquet(f"{base}/documents.parquet"))
+    """Group the documents at a similarity of 0.85 or more; ``kept`` marks one of each group."""
+    return near_duplicates(spark.read.parquet(f"{base}/documents.parquet"), threshold=0.85)

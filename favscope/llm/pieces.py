@@ -59,6 +59,9 @@ class PieceModel:
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", piece) for piece in self.ids):
             raise ValueError("this model has pieces that cross the bounds of words")
         letters = sorted({c for piece in self.ids if len(piece) > 1 for c in piece})
+        if not self.ids.keys() >= set(letters):
+            raise ValueError("this model lacks pieces for single characters of longer pieces")
+        self._record_merges()
         self.bits = len(letters).bit_length()
         self.letters = np.zeros(0x110000, np.uint64)
         self.letters[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
@@ -79,30 +82,62 @@ class PieceModel:
             free = self.bits * (self.width - min(len(piece), self.width))
             self.low[k], self.high[k] = code << free, (code << free) + (1 << free) - 1
         # What a worker has learnt, kept from task to task.
-        self.apart: dict[int, bool] = {}
+        self.apart: dict[int, bool] = {-1: True}
         self.coded: dict[str, bytes] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Merge the pair with the best score, the leftmost on ties, until no pair is a piece."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[k], at) for at in range(len(parts) - 1)
-                     if (k := self.ids.get(parts[at] + parts[at + 1])) is not None]
-            if not pairs:
-                return parts
-            _, at = min(pairs)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    def _record_merges(self) -> None:
+        """For each piece, the costs of the merges that build it, and its outermost parts before each of them.
+
+        The pair with the least cost is merged first, the leftmost on ties, until no pair is a piece.
+        """
+        longest = max(map(len, self.ids), default=1)
+        self.cost = np.full((len(self.bytes), longest), np.inf)
+        self.head, self.tail = (np.zeros((len(self.bytes), longest), np.int32) for _ in range(2))
+        pairs = {}
+        for piece, k in self.ids.items():
+            parts = list(piece)
+            for at in range(1, len(piece)):
+                a, b = self.ids.get(piece[:at]), self.ids.get(piece[at:])
+                if a is not None and b is not None:
+                    pairs[a * len(self.bytes) + b] = -self.scores[k]
+            for step in range(len(piece)):
+                self.head[k, step], self.tail[k, step] = self.ids[parts[0]], self.ids[parts[-1]]
+                options = [(-self.scores[x], at) for at in range(len(parts) - 1)
+                           if (x := self.ids.get(parts[at] + parts[at + 1])) is not None]
+                if not options:
+                    break
+                self.cost[k, step], at = min(options)
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            if len(parts) > 1:
+                raise ValueError(f"merging never gives the piece {piece!r}")
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.pair_costs = np.array([pairs[code] for code in self.pairs.tolist()])
+
+    def _stay_apart(self, codes: np.ndarray) -> np.ndarray:
+        """Replay the merges of two neighbouring pieces in order of cost: does no merge across their border come first?"""
+        apart, live = np.ones(len(codes), bool), np.arange(len(codes))
+        a, b = np.divmod(codes, len(self.bytes))
+        i, j = np.zeros_like(a), np.zeros_like(b)
+        while len(live) and len(self.pairs):
+            code = self.tail[a, i].astype(np.int64) * len(self.bytes) + self.head[b, j]
+            at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
+            across = np.where(self.pairs[at] == code, self.pair_costs[at], np.inf)
+            left, right = self.cost[a, i], self.cost[b, j]
+            crossed = (across < left) & (across <= right) & (across < np.inf)
+            apart[live[crossed]] = False
+            on = ~crossed & (np.minimum(left, right) < np.inf)
+            i, j = i + (left <= right), j + (left > right)
+            live, a, b, i, j = live[on], a[on], b[on], i[on], j[on]
+        return apart
 
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Do two pieces stay apart when their characters are merged? A character without a piece (-1) always does."""
-        codes, which = np.unique(left.astype(np.int64) * len(self.bytes) + right, return_inverse=True)
-        answers = np.ones(len(codes), bool)
-        for k, code in enumerate(codes.tolist()):
-            if code >= 0 and (known := self.apart.get(code)) is None:
-                a, b = (self.bytes[x].decode().replace(" ", SPACE) for x in divmod(code, len(self.bytes)))
-                known = self.apart[code] = self.merge(a + b) == [a, b]
-            answers[k] = code < 0 or known
-        return answers[which] | (left < 0) | (right < 0)
+        codes = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) * len(self.bytes) + right)
+        codes, which = np.unique(codes, return_inverse=True)
+        new = [code for code in codes.tolist() if code not in self.apart]
+        if new:
+            self.apart.update(zip(new, self._stay_apart(np.array(new)).tolist()))
+        return np.array([self.apart[code] for code in codes.tolist()], bool)[which]
 
     def edges(self, chars: np.ndarray):
         """Start, length and id of every place in ``chars`` where a piece of two or more characters stands."""

@@ -96,8 +96,8 @@ def test_hot_anchors_give_the_same(monkeypatch, documents):
     assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(documents).collect()} == want
 
 
-@pytest.mark.parametrize("hot", [64, 1])
-def test_near_duplicates(monkeypatch, documents, rows, empty, hot):
+@pytest.mark.parametrize("hot, percent", [(64, 85), (1, 80)])
+def test_near_duplicates(monkeypatch, documents, rows, empty, hot, percent):
     monkeypatch.setattr(near_duplicates, "HOT_BUCKET", hot)
     sets = {}
     for k, text in rows:
@@ -113,9 +113,10 @@ def test_near_duplicates(monkeypatch, documents, rows, empty, hot):
     for a in sets:
         for b in range(a + 1, len(rows)):
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * len(sets[a] | sets[b]) and find(a) != find(b):
+            if both and 100 * both >= percent * len(sets[a] | sets[b]) and find(a) != find(b):
                 root[max(find(a), find(b))] = min(find(a), find(b))
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(documents).collect()}
+    found = near_duplicates.near_duplicates(documents, threshold=percent / 100)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()}
     assert got == {k: (len(s), find(k), find(k) == k) for k, s in sets.items()}
     assert near_duplicates.near_duplicates(empty).count() == 0
 
