@@ -12,8 +12,9 @@ Two documents at similarity 0.8 share one of 32 bands with probability
 
 Groups of copies never turn into all their pairs. Documents with equal sets are
 one class. Every class is first compared with a single centre, the smallest class
-that it shares a band with. Further pairs are formed only between classes that are
-still in different components.
+that it shares a band with, and then with a pivot from another component in each of
+two rounds. After that, all pairs are formed that share a band and are still in
+different components, so the rounds save work and lose no link.
 
 Texts are lower-cased for A-Z, and words are runs of anything but blanks. Null,
 empty and blank texts have an empty set and are linked with nothing. A row
@@ -36,6 +37,8 @@ REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
 THRESHOLD = 0.8
 HOT_BUCKET = 64
+PIVOT_ROUNDS = 2
+BUCKET = ["band", "key"]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE):
@@ -186,27 +189,51 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _open_pairs(bands: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of classes in one bucket but in different components.
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after further links, each of which joins two whole groups."""
+    for side in ("a", "b"):
+        named = groups.select(F.col("node").alias(side), "component")
+        links = links.join(named, side).withColumn(side, F.col("component")).drop("component")
+    joined = components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return groups.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component")).checkpoint()
+
+
+def _mixed(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets with more than one component.
 
-    A bucket of more than ``HOT_BUCKET`` such classes is split by every other band first: documents at the
-    threshold share two or more of the 32 bands with probability above 0.99999.
+    Adds each row's ``component``, the bucket's commonest one (``main``) and how many rows are in others (``strays``).
     """
-    rows = bands.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    key = ["band", "key"]
-    mixed = rows.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                   F.count("*").alias("size")).where("low != high").select(*key, "size")
-    rows = rows.join(mixed, key).persist()
+    rows = bands.select(*BUCKET, "node").join(groups, "node")
+    mixed = rows.groupBy(*BUCKET, "component").count().groupBy(*BUCKET).agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        (F.sum("count") - F.max("count")).alias("strays")).where("strays > 0")
+    return rows.join(mixed, BUCKET).checkpoint()
+
+
+def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Each class with one pivot of another component. Every bucket has a pivot, and the one met most often is taken."""
+    pivots = rows.groupBy(*BUCKET).agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+    met = rows.join(pivots, BUCKET).where("component != pivot.component").groupBy(
+        F.col("node").alias("b"), F.col("pivot.node").alias("a")).count()
+    return met.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+
 
-    def across(left: DataFrame, on: list[str]) -> DataFrame:
-        right = left.select(*on, F.col("node").alias("b"), F.col("component").alias("other"))
-        return left.withColumnRenamed("node", "a").join(right, on).where("a < b and component != other").select("a", "b")
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of classes in one bucket but in different components, so one of the two is no part of the main one.
 
-    hot = rows.where(F.col("size") > HOT_BUCKET).drop("size")
+    A bucket with more than ``HOT_BUCKET`` classes outside its main component is split by every other band
+    first: documents at the threshold share two or more of the 32 bands with probability above 0.99999.
+    """
+    def across(rows: DataFrame, on: list[str]) -> DataFrame:
+        right = rows.select(*on, F.col("node").alias("b"), F.col("component").alias("other"))
+        left = rows.where("component != main").withColumnRenamed("node", "a")
+        return left.join(right, on).where("component != other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    hot = rows.where(F.col("strays") > HOT_BUCKET)
     second = hot.select("node", F.col("band").alias("band2"), F.col("key").alias("key2"))
     finer = hot.join(second, "node").where("band < band2")
-    return across(rows.where(F.col("size") <= HOT_BUCKET), key).union(
-        across(finer, [*key, "band2", "key2"])).distinct()
+    return across(rows.where(F.col("strays") <= HOT_BUCKET), BUCKET).union(
+        across(finer, [*BUCKET, "band2", "key2"])).distinct()
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -225,15 +252,17 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     centres = bands.groupBy("band", "key").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
     shared = bands.join(centres.drop("size"), ["band", "key"]).checkpoint()
     tested = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
-    groups = components(_verified(_likely(tested, nodes, threshold), texts, threshold))
-    rest = _open_pairs(shared.drop("a"), groups).join(tested, ["a", "b"], "left_anti")
-    across = _verified(_likely(rest, nodes, threshold), texts, threshold)
-    for side in ("a", "b"):  # a further link joins whole groups
-        named = groups.select(F.col("node").alias(side), "component")
-        across = across.join(named, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
-    joined = components(across).select(F.col("node").alias("group"), F.col("component").alias("component_id"))
-    named = (classes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).join(joined, "group", "left")
-             .select(*same, F.coalesce("component_id", "group").alias("component_id")))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified(_likely(pairs, nodes, threshold), texts, threshold)
+
+    groups = _merged(nodes.select("node", F.col("node").alias("component")), links(tested))
+    rows_left = _mixed(shared, groups)
+    for turn in range(PIVOT_ROUNDS):
+        groups = _merged(groups, links(_pivot_pairs(rows_left, turn)))
+        rows_left = _mixed(rows_left, groups)
+    groups = _merged(groups, links(_open_pairs(rows_left).join(tested, ["a", "b"], "left_anti")))
+    named = classes.join(groups, "node", "left").select(*same, F.col("component").alias("component_id"))
     linked = rows.where("n_shingles > 0").join(named, same).select("doc_id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"),
