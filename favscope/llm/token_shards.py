@@ -30,7 +30,8 @@ from favscope.session import checkpoint_root
 
 BLOCK_IDS = 2_000_000
 #: White space as the tokenizer sees it, then a word: no token reaches from one unit into the next.
-_UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Punctuation after a plain word is a unit of its own, so that the word is known with and without it.
+_UNITS = re.compile(r"""[^\S\x1c-\x1f]*+(?:[0-9A-Za-zÀ-ÖØ-öø-ʯ]++(?=[.,;:!?)*$#%&"])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+""")
 _CACHED = 1_000_000
 
 
