@@ -208,16 +208,15 @@ def _with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*df.schema.fields, T.StructField(name, kind)])
 
 
-def encode(df: DataFrame, model: PieceModel, text: str = "text", out: str = "ids") -> DataFrame:
-    """``df`` with the column ``out``: the piece ids of each text."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+def _encoder(df: DataFrame, model: PieceModel, text: str, out: str):
+    shared, kept = df.sparkSession.sparkContext.broadcast(model), [c for c in df.columns if c != out]
 
     def run(batches):
         pieces, cache = shared.value, shared.value.coded
         for batch in batches:
-            texts = batch[text].to_pylist()
-            for first in range(0, len(texts), 500):
-                units = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[first:first + 500]]
+            for first in range(0, batch.num_rows, 500):
+                texts = batch[text].slice(first, 500).to_pylist()
+                units = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
                 if len(cache) > _CACHED:  # the units met first are the commonest
                     for unit in list(cache)[_CACHED // 2:]:
                         del cache[unit]
@@ -226,36 +225,64 @@ def encode(df: DataFrame, model: PieceModel, text: str = "text", out: str = "ids
                     cache.update(zip(new, pieces.encode_units(new)))
                 coded = [b"".join(map(cache.__getitem__, words)) for words in units]
                 bounds = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-                mask = pa.array([t is None for t in texts[first:first + 500]])
+                mask = pa.array([t is None for t in texts])
                 ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(coded), np.int32)), mask=mask)
                 part = batch.slice(first, 500)
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), ids], [*kept, out])
 
-    kept = [c for c in df.columns if c != out]
-    return df.mapInArrow(run, _with(df.select(*kept), out, T.ArrayType(T.IntegerType())))
+    return run
 
 
-def decode(df: DataFrame, model: PieceModel, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """``df`` with the column ``out``: the text of each row's piece ids."""
-    shared = df.sparkSession.sparkContext.broadcast(model.bytes)
+def _texts(ids: pa.ListArray, data: np.ndarray, ends: np.ndarray) -> list[str | None]:
+    """The text of each list of ids; piece ``k`` is ``data[ends[k]:ends[k + 1]]``."""
+    bounds = ids.offsets.to_numpy()
+    flat = ids.values.to_numpy()[bounds[0]:bounds[-1]]
+    size = ends[flat + 1] - ends[flat]
+    after = np.cumsum(np.r_[0, size])
+    text = data[np.arange(after[-1]) + np.repeat(ends[flat] - after[:-1], size)].tobytes()
+    cuts = after[bounds - bounds[0]].tolist()
+    return [text[a:b].decode("utf-8", "replace")[1:] if known else None
+            for a, b, known in zip(cuts, cuts[1:], ids.is_valid().to_pylist())]
+
+
+def _decoder(df: DataFrame, model: PieceModel, kept: list[str], ids: str, out: str):
+    table = np.frombuffer(b"".join(model.bytes), np.uint8), np.cumsum([0, *map(len, model.bytes)])
+    shared = df.sparkSession.sparkContext.broadcast(table)
 
     def run(batches):
-        piece = shared.value.__getitem__
         for batch in batches:
-            texts = []
             for first in range(0, batch.num_rows, 100):
-                texts += [None if row is None else b"".join(map(piece, row)).decode("utf-8", "replace")[1:]
-                          for row in batch[ids].slice(first, 100).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.string())], [*kept, out])
+                part = batch.slice(first, 100)
+                texts = pa.array(_texts(part[ids], *shared.value), pa.string())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), texts], [*kept, out])
+
+    return run
+
 
+def encode(df: DataFrame, model: PieceModel, text: str = "text", out: str = "ids") -> DataFrame:
+    """``df`` with the column ``out``: the piece ids of each text."""
+    return df.mapInArrow(_encoder(df, model, text, out), _with(df.drop(out), out, T.ArrayType(T.IntegerType())))
+
+
+def decode(df: DataFrame, model: PieceModel, ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """``df`` with the column ``out``: the text of each row's piece ids."""
     kept = [c for c in df.columns if c != out]
-    return df.mapInArrow(run, _with(df.select(*kept), out, T.StringType()))
+    return df.mapInArrow(_decoder(df, model, kept, ids, out), _with(df.drop(out), out, T.StringType()))
+
+
+def encode_and_decode(df: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """``df`` with ``ids`` and ``decoded``, both made in one pass through Python."""
+    coded = _with(df.drop("ids"), "ids", T.ArrayType(T.IntegerType()))
+    kept = [c for c in coded.names if c != "decoded"]
+    there, back = _encoder(df, model, text, "ids"), _decoder(df, model, kept, "ids", "decoded")
+    schema = T.StructType([*(coded[c] for c in kept), T.StructField("decoded", T.StringType())])
+    return df.mapInArrow(lambda batches: back(there(batches)), schema)
 
 
 def encoded_documents(spark, base: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of every document, their number, and whether decoding them gives the text back."""
     documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     model = PieceModel(model_file or default_model())
-    decoded = decode(encode(documents, model), model)
+    decoded = encode_and_decode(documents, model)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                           F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))

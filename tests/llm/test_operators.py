@@ -203,6 +203,7 @@ def test_pieces_equal_the_library(documents, rows, empty):
     for r in coded.collect():
         assert r.ids == (None if r.text is None else library.encode(r.text))
         assert r.decoded == (r.text and r.text.replace("▁", " "))
+    assert sorted(pieces.encode_and_decode(documents.select("doc_id", "text"), model).collect()) == sorted(coded.collect())
     assert pieces.encode(empty, model).count() == 0
 
 
