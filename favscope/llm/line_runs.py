@@ -6,9 +6,11 @@ of these sequences: the rank of ``2h`` lines follows from the ranks of the first
 cluster and drops pairs that stand only once, because no repeated run begins there.
 
 A run is long enough when it has ``min_words`` words. For each line, the shortest
-such run from there on is looked up among the suffixes that share it, an interval
-of common prefixes. All but its first occurrence (by document id, then line) are
-deleted, which covers exactly the lines of every maximal repeated run.
+such run that begins there and the shortest that ends there are looked up among the
+suffixes that share them. All but the first occurrence of each (by document id, then
+line) are deleted. Every line of a longer repeated run lies in one of these short runs
+within it, so exactly the lines of every maximal repeated run go, and doubling can stop
+at ``min_words`` lines.
 
 Null and empty texts have no lines. Rows that repeat both id and text are one
 document stored twice: they keep the same lines. Extra columns pass through.
@@ -37,22 +39,33 @@ def _lines(data: np.ndarray, offsets: np.ndarray):
 
 
 def _sequences(documents: DataFrame, min_words: int) -> DataFrame:
-    """A row per line: document, place among its lines, line id, and how many lines make ``min_words`` words (0: none do)."""
+    """A row per line: document, place among its lines, line id, and the lengths in lines of the runs to look up from there.
+
+    These are the runs of ``min_words`` words that are the shortest from their first line on or up to their last line.
+    """
     def run(batches):
         for batch in batches:
             for row, offsets, data in text_slices(batch["text"]):
                 starts, ends, text, words = _lines(data, offsets)
                 first = np.searchsorted(text, np.arange(len(offsets)))
                 total = np.r_[0, np.cumsum(words)]
+                line = np.arange(len(starts))
                 reach = np.searchsorted(total, total[:-1] + min_words)
-                need = np.where(reach <= first[text + 1], reach - np.arange(len(starts)), 0)
+                back = np.searchsorted(total, total[1:] - min_words, "right") - 1
+                onward, backward = reach <= first[text + 1], back >= first[text]
+                begin = np.r_[line[onward], back[backward]]
+                # A line has a word at least, so no length exceeds min_words.
+                begin, need = np.divmod(np.unique(begin * (min_words + 1) + np.r_[reach[onward], line[backward] + 1] - begin),
+                                        min_words + 1)
+                needs = pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, np.arange(len(starts) + 1)), pa.int32()),
+                                                 pa.array(need, pa.int32()))
                 rows = pa.array(row + text)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].take(rows), "copy": batch["copy"].take(rows),
-                    "place": np.arange(len(starts)) - first[text], "line": span_hashes(data, starts, ends).view(np.int64),
-                    "need": need})
+                    "place": line - first[text], "line": span_hashes(data, starts, ends).view(np.int64),
+                    "needs": needs})
 
-    return documents.mapInArrow(run, "doc_id long, copy long, place long, line long, need long")
+    return documents.mapInArrow(run, "doc_id long, copy long, place long, line long, needs array<int>")
 
 
 def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -72,7 +85,8 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     while True:
         # A run of height to 2 * height lines is two overlapping runs of height lines.
         tails = rows.select(*where, F.col("place").alias("tail"), F.col("rank").alias("tail_rank"))
-        ready = rows.where((F.col("need") >= height) & (F.col("need") < 2 * height)).withColumn(
+        ready = rows.select(*where, "place", "rank", F.explode("needs").alias("need")).where(
+            (F.col("need") >= height) & (F.col("need") < 2 * height)).withColumn(
             "tail", F.col("place") + F.col("need") - height).join(tails, [*where, "tail"])
         key = ["need", "rank", "tail_rank"]
         firsts = ready.groupBy(*key).agg(F.min(F.struct(*where, "place")).alias("first"), F.count("*").alias("size"))
@@ -80,7 +94,7 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .select(*where, "place", "need")
         found = copies if found is None else found.union(copies)
         height *= 2
-        if rows.where(F.col("need") >= height).isEmpty():
+        if rows.where(F.array_max("needs") >= height).isEmpty():
             return found
         tails = tails.withColumn("place", F.col("tail") - height // 2).drop("tail")
         rows = _ranked(rows.join(tails, [*where, "place"]), ["rank", "tail_rank"]).checkpoint()

@@ -227,21 +227,21 @@ def test_key_index_is_minimal_and_perfect():
 
 
 def test_line_runs(documents, rows, empty):
-    seen, want = set(), {}
-    for k, text in rows:
-        lines, gone = (text or "").split("\n"), set()
-        full = [a for a, line in enumerate(lines) if SOLID.search(line)]
-        for a in range(len(full)):
-            words = 0
-            for b in range(a, len(full)):
-                words += len(SOLID.findall(lines[full[b]]))
-                if words >= line_runs.MIN_WORDS:
-                    run = tuple(lines[x] for x in full[a:b + 1])
-                    if run in seen:
-                        gone.update(full[a:b + 1])
-                    seen.add(run)
-                    break
-        want[k] = ("\n".join(line for a, line in enumerate(lines) if a not in gone), len(gone))
+    lines = [[line for line in (text or "").split("\n") if SOLID.search(line)] for _, text in rows]
+    earlier, want = {}, {}
+    for (k, text), own in zip(rows, lines):
+        gone = set()
+        for a, line in enumerate(own):
+            for other, b in earlier.setdefault(line, []):
+                size = 0  # lines of the whole repeated run
+                while own[a + size:a + size + 1] == other[b + size:b + size + 1] != []:
+                    size += 1
+                if len(SOLID.findall(" ".join(own[a:a + size]))) >= line_runs.MIN_WORDS:
+                    gone.update(range(a, a + size))
+            earlier[line].append((own, a))
+        place = iter(range(len(own)))
+        left = [line for line in (text or "").split("\n") if not (SOLID.search(line) and next(place) in gone)]
+        want[k] = ("\n".join(left), len(gone))
     got = line_runs.delete_repeated_runs(documents)
     assert got.columns == [*documents.columns, "removed_lines"]
     assert {r.doc_id: (r.text or "", r.removed_lines) for r in got.collect()} == want
