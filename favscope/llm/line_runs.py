@@ -13,7 +13,8 @@ within it, so exactly the lines of every maximal repeated run go, and doubling c
 at ``min_words`` lines.
 
 Null and empty texts have no lines. Rows that repeat both id and text are one
-document stored twice: they keep the same lines. Extra columns pass through.
+document stored twice: they keep the same lines. A null id counts as the smallest
+id. Extra columns pass through.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
 def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, copy, place, need)``: runs of ``need`` lines from ``place`` on that also occur earlier."""
     where = ["doc_id", "copy"]
-    rows = _ranked(_sequences(documents, min_words), ["line"]).checkpoint()
+    # Distinct, because a document stored m times would give m * m rows a line in every join below.
+    rows = _ranked(_sequences(documents, min_words), ["line"]).distinct().checkpoint()
     height, found = 1, None
     while True:
         # A run of height to 2 * height lines is two overlapping runs of height lines.
@@ -102,12 +104,13 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def delete_repeated_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` without the later copies of repeated line runs, and with ``removed_lines``."""
-    known = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
+    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63))
+    known = documents.select(key.alias("doc_id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
     runs = later_copies(known, min_words).groupBy("doc_id", "copy").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("place", F.col("place") + F.col("need") - 1)))).alias("_places")
     ).select(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"), "_places").checkpoint()
-    joined = documents.join(broadcast_if_small(runs), F.col(doc_id).cast("long").eqNullSafe(F.col("_doc"))
-                            & (F.xxhash64(text) == F.col("_copy")), "left").drop("_doc", "_copy")
+    joined = documents.join(broadcast_if_small(runs), (key == F.col("_doc")) & (F.xxhash64(text) == F.col("_copy")),
+                            "left").drop("_doc", "_copy")
 
     names = documents.columns
 

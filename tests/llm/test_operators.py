@@ -248,6 +248,16 @@ def test_line_runs(documents, rows, empty):
     assert line_runs.delete_repeated_runs(empty).count() == 0
 
 
+def test_line_runs_of_stored_copies_and_rows_without_id(spark):
+    run = "one two three four five six\nseven eight nine ten\neleven"
+    stored = spark.createDataFrame([(2, "c\n" + run), (1, "b\n" + run), (1, "b\n" + run), (None, run + "\na")],
+                                   "doc_id long, text string")
+    left = line_runs.delete_repeated_runs(stored).collect()
+    assert sorted(map(tuple, left), key=str) == [(1, "b", 3), (1, "b", 3), (2, "c", 3), (None, run + "\na", 0)]
+    found = line_runs.later_copies(stored.select("doc_id", F.xxhash64("text").alias("copy"), "text")).collect()
+    assert len(found) == len(set(found)) > 0
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdeinrst", k=5)) for _ in range(200)]
