@@ -10,8 +10,8 @@ the ``max_features`` n-grams with the strongest evidence, so what reaches the
 Spark driver has a fixed bound. Counting n-grams and scoring run in tasks.
 
 Texts are lower-cased for A-Z. A null or empty text has no n-grams and gets the
-score of the intercept. Rows with a null label are not learnt from. Repeated
-rows count as often as they occur.
+score of the intercept. Rows with a null text or label are not learnt from.
+Repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
@@ -76,12 +76,16 @@ def _known(found, model_grams: np.ndarray, table: np.ndarray):
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000,
         max_features: int = 20_000, min_rows: int = 3, penalty: float = 1.0) -> ToxicityModel:
-    """Learn from at most about ``max_rows`` rows of ``labelled``, drawn by a hash of their text."""
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    count = rows.count()
-    share = min(1.0, max_rows / max(count, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).persist()
+    """Learn from at most ``max_rows`` rows of ``labelled``, drawn by a hash of all columns but the label.
+
+    With an id among the columns, equal texts are drawn one by one.
+    """
+    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    share = min(1.0, max_rows / max(rows.count(), 1))
+    # A hash of the texts' own columns can be tested before a join with the labels, a random number cannot.
+    place = F.pmod(F.xxhash64(*(c for c in labelled.columns if c != label)), F.lit(1_000_000))
+    drawn = rows.where(place < int(share * 1_000_000)).select(
+        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.rand(0).alias("draw")).persist()
 
     def count_grams(batches):
         for batch in batches:
@@ -99,6 +103,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
                                            "other": np.bincount(which, minlength=len(values)) - hits})
 
     try:
+        sample, limit = drawn, 1.0
+        while (count := sample.count()) > max_rows:  # by chance, or because whole rows repeat
+            limit *= 0.98 * max_rows / count
+            sample = drawn.where(F.col("draw") < limit)
+        sample = sample.select("text", "label")
         totals = sample.groupBy("label").count().collect()
         toxic_rows = sum(r["count"] for r in totals if r["label"] > 0)
         other_rows = sum(r["count"] for r in totals if r["label"] <= 0)
@@ -132,7 +141,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
 
         points = sample.mapInArrow(features, "label int, ids binary").toPandas()
     finally:
-        sample.unpersist()
+        drawn.unpersist()
     weights, intercept = _logistic(points["ids"], (points["label"] > 0).to_numpy(float), ratios, penalty)
     return ToxicityModel(grams, weights, intercept)
 

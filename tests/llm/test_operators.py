@@ -275,3 +275,18 @@ def test_toxicity_on_held_out_texts(spark, empty):
     nothing = toxicity.fit(rows.where("toxic = 9"))
     assert toxicity.score(rows, nothing).where("score = 0.5").count() == rows.count()
     assert toxicity.score(empty.select("doc_id", "text"), model).count() == 0
+
+
+def test_toxicity_learns_from_a_bounded_sample(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "id", "case id % 3 when 0 then null when 1 then 'always the same text' else concat('text number ', id) end as text",
+        "cast(id % 7 = 0 as int) as toxic")
+    learnt, logistic = [], toxicity._logistic
+    monkeypatch.setattr(toxicity, "_logistic", lambda ids, *rest: learnt.append(list(ids)) or logistic(ids, *rest))
+    for max_rows in (100, 300, 5000):
+        toxicity.fit(rows, max_rows=max_rows)
+        most = Counter(learnt[-1]).most_common(1)[0][1]
+        assert 0.7 * min(max_rows, 2000) < len(learnt[-1]) <= min(max_rows, 2000)
+        assert 0.3 < most / len(learnt[-1]) < 0.7
+        toxicity.fit(rows.drop("id"), max_rows=max_rows)
+        assert len(learnt[-1]) <= max_rows
