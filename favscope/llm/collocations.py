@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from favscope.llm.bitmaps import in_bitmap, member_bits
 from favscope.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
 from favscope.operators.joins import broadcast_if_small
 from favscope.session import checkpoint_root
@@ -38,7 +39,8 @@ from favscope.session import checkpoint_root
 SHORTEST, LONGEST = 2, 5
 MIN_COUNT = 100
 TOP = 2000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+MERGED_AT_ONCE = 1 << 19
 FILTER_BITS = 1 << 26
 NO_LANGUAGE = "und"
 _BYTES = np.arange(256)
@@ -90,46 +92,36 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.sum("a").alias("a"))
 
 
-def member_bits(ids: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits in which the bit of every ``id`` is set."""
-    bit = F.col("id").bitwiseAND(FILTER_BITS - 1) + 1
-    parts = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-def _among(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    bit = ids & (8 * len(bits) - 1)
-    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-
-
-def _relation(at: np.ndarray, phrase: np.ndarray) -> pa.RecordBatch:
-    """One row that holds sorted occurrences."""
-    bounds = pa.array([0, len(at)], pa.int32())
-    return pa.record_batch({"at": pa.ListArray.from_arrays(bounds, pa.array(at)),
-                            "phrase": pa.ListArray.from_arrays(bounds, pa.array(phrase))})
+def _relation(at: np.ndarray, phrase: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
+    """The sorted occurrences of each text as one row."""
+    bounds = np.r_[np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)]), len(row)].astype(np.int32)
+    return pa.record_batch({"at": pa.ListArray.from_arrays(pa.array(bounds), pa.array(at)),
+                            "phrase": pa.ListArray.from_arrays(pa.array(bounds), pa.array(phrase))})
 
 
 def _adjacent(batch: pa.RecordBatch):
-    """Merge each stored run of occurrences with itself one position on: ``(at, left phrase, right phrase)``."""
-    for k in range(batch.num_rows):
-        at, phrase = (batch[c][k].values.to_numpy() for c in ("at", "phrase"))
-        first = np.flatnonzero(at[1:] == at[:-1] + 1)
-        yield at[first], phrase[first], phrase[first + 1]
+    """Merge the occurrences of each row with themselves one position on: ``(at, left phrase, right phrase, row)``."""
+    bounds = np.r_[0, np.cumsum(batch["at"].value_lengths().to_numpy())]
+    at, phrase = (batch[c].flatten().to_numpy() for c in ("at", "phrase"))
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + MERGED_AT_ONCE, "right")) - 1)
+        a, b = bounds[start], bounds[end]
+        row = np.repeat(np.arange(start, end), np.diff(bounds[start:end + 1]))
+        first = np.flatnonzero((at[a + 1:b] == at[a:b - 1] + 1) & (row[1:] == row[:-1])) if b > a else np.empty(0, int)
+        yield at[a + first], phrase[a + first], phrase[a + first + 1], row[first]
+        start = end
 
 
 def frequent_words(texts: DataFrame, counted: DataFrame) -> DataFrame:
     """The occurrences of the words in ``counted``."""
-    bits = texts.sparkSession.sparkContext.broadcast(member_bits(counted))
+    bits = texts.sparkSession.sparkContext.broadcast(member_bits(counted, FILTER_BITS))
 
     def run(batches):
         for batch in batches:
-            for _, _, _, ids, at, _ in _words(batch):
-                keep = _among(bits.value, ids)
-                yield _relation(at[keep], ids[keep])
+            for _, _, _, ids, at, row in _words(batch):
+                keep = in_bitmap(bits.value, ids)
+                yield _relation(at[keep], ids[keep], row[keep])
 
     return texts.mapInArrow(run, OCCURRENCES)
 
@@ -138,7 +130,7 @@ def count_longer(occurrences: DataFrame, min_count: int) -> DataFrame:
     """``(id, left, right, a)`` for every phrase one word longer that occurs ``min_count`` times or more."""
     def pairs(batches):
         for batch in batches:
-            for _, left, right in _adjacent(batch):
+            for _, left, right, _ in _adjacent(batch):
                 _, first, n = np.unique(_pair(left, right), return_index=True, return_counts=True)
                 yield pa.record_batch({"left": left[first], "right": right[first], "a": n})
 
@@ -152,14 +144,14 @@ def count_longer(occurrences: DataFrame, min_count: int) -> DataFrame:
 
 def extend(occurrences: DataFrame, counted: DataFrame) -> DataFrame:
     """The occurrences of the phrases in ``counted``, from those of the phrases one word shorter."""
-    bits = occurrences.sparkSession.sparkContext.broadcast(member_bits(counted))
+    bits = occurrences.sparkSession.sparkContext.broadcast(member_bits(counted, FILTER_BITS))
 
     def run(batches):
         for batch in batches:
-            for at, left, right in _adjacent(batch):
+            for at, left, right, row in _adjacent(batch):
                 phrase = _pair(left, right)
-                keep = _among(bits.value, phrase)
-                yield _relation(at[keep], phrase[keep])
+                keep = in_bitmap(bits.value, phrase)
+                yield _relation(at[keep], phrase[keep], row[keep])
 
     return occurrences.mapInArrow(run, OCCURRENCES)
 
