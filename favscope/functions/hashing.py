@@ -12,10 +12,9 @@ a value are ``h1 mod B``, ``B - 1 - (h2 mod B)``, ``h3 mod B`` and
 
 Spark has no wrapping 32-bit multiply under ANSI mode, so values are carried
 in longs: the product of an int32 and ``c`` fits in 59 bits, and
-``(p << 32) >> 32`` wraps it back to int32. Every stage is bound to its own
-round is a fold over its five stages inside one expression, because ``m``
-names its input twice and a nested expression would double in size at every
-stage.
+``(p << 32) >> 32`` wraps it back to int32. Every round is one fold over its
+five stages, because ``m`` names its input twice and a nested expression would
+double in size at every stage.
 """
 
 from __future__ import annotations
@@ -64,19 +63,15 @@ def bucket_of(h: Column, rnd: int, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def hash_rounds_np(values: np.ndarray, rounds: int = HASH_ROUNDS) -> list[np.ndarray]:
-    """The same chained hash on NumPy int32 arrays, for use inside Arrow batches."""
-    x = np.asarray(values).astype(np.int64)
-    out = []
+    """The same chained hash on NumPy arrays, for use inside Arrow batches."""
+    x, out = np.asarray(values).astype(np.int32), []
+    factor = np.int32(HASH_MULTIPLIER)
     with np.errstate(over="ignore"):
         for _ in range(rounds):
-            x32 = x.astype(np.int32)
-            for step in ("mix", "mul", "mix", "mul", "mix"):
-                if step == "mix":
-                    x32 = (x32 >> np.int32(16)) ^ x32
-                else:
-                    x32 = (x32.astype(np.int64) * HASH_MULTIPLIER).astype(np.int32)
-            x = x32.astype(np.int64)
-            out.append(x)
+            x = (x ^ (x >> 16)) * factor
+            x = (x ^ (x >> 16)) * factor
+            x = x ^ (x >> 16)
+            out.append(x.astype(np.int64))
     return out
 
 

@@ -163,12 +163,14 @@ def _gelu_grad(a, t):
     return 0.5 * (1.0 + t) + 0.5 * a * (1.0 - t * t) * _GELU_K * (1.0 + 3 * 0.044715 * a * a)
 
 
-def forward(flat: np.ndarray, batch: Batch, spec: ModelSpec, keep: bool = False):
-    """Predictions of shape ``(n,)``; with ``keep`` also the intermediates for :func:`backward`."""
+def forward(flat: np.ndarray, batch: Batch, spec: ModelSpec, keep: bool = False, tag_sum: np.ndarray | None = None):
+    """Predictions of shape ``(n,)``; with ``keep`` also the intermediates for :func:`backward`.
+
+    ``tag_sum`` replaces the scaled sum of tag vectors that the batch's slots would give.
+    """
     p = unflatten(flat, spec)
-    n, w = len(batch), spec.width
     scale = 1.0 / math.sqrt(spec.rounds * spec.slots)
-    z = (batch.bucket_counts(spec.buckets, flat.dtype) @ p["tag_embedding"]) * scale
+    z = (batch.bucket_counts(spec.buckets, flat.dtype) @ p["tag_embedding"]) * scale if tag_sum is None else tag_sum
     age = batch.age.astype(flat.dtype, copy=False)
     pre_t = age[:, None] * p["time_kernel"][0][None, :] + p["time_bias"][None, :]
     t = np.sin(pre_t)

@@ -26,31 +26,59 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_ROWS = 1_000_000
 CHUNK = "_chunk"
+# Cuts are read from a sample of so many rows for each chunk, which puts chunk sizes within about a tenth of each
+# other. The number of chunks is limited, so that the driver never holds more than their product of sampled values.
+SAMPLED_PER_CHUNK, MOST_CHUNKS = 100, 2_000
 
 
 def ordered_chunks(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     return _chunked(df, order_col, keys, max_rows)[0]
 
 
-def _chunked(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAULT_MAX_ROWS):
+def _number_of_cuts_below(value, cuts: list):
+    """How many of the ascending ``cuts`` are at most ``value``, looked up in two levels."""
+    width = max(1, int(len(cuts) ** 0.5))
+    groups = [cuts[at:at + width] for at in range(0, len(cuts), width)]
+
+    def passed(values):
+        return F.size(F.filter(values, lambda cut: cut <= value))
+
+    group = passed(F.array(*[g[0] for g in groups]))
+    inner = F.element_at(F.array(*[F.array(*g) for g in groups]), F.greatest(group, F.lit(1)))
+    return F.when(group == 0, 0).otherwise((group - 1) * width + passed(inner)).cast("long")
+
+
+def chunks_by_count(df: DataFrame, order: list[str], max_rows: int = DEFAULT_MAX_ROWS):
+    """Add ``_chunk``, a contiguous range of the rows in ascending ``order``, and return the number of chunks too.
+
+    Ranges are cut by row count, so heavy tails do not crowd one chunk. Rows equal in all of ``order`` share a
+    chunk; a last column that differs between rows lets a common value be cut as well. The cuts become part of
+    the plan, so every use of the result and every retried task sees the same chunks.
+    """
+    n = df.count()
+    if n <= max_rows:
+        return df.withColumn(CHUNK, F.lit(0).cast("long")), 1
+    wanted = min(-(-n // max_rows), MOST_CHUNKS)
+    sample = df.select(*order).sample(min(1.0, 1.2 * SAMPLED_PER_CHUNK * wanted / n), seed=0).orderBy(*order).collect()
+    picked = [sample[len(sample) * k // wanted] for k in range(1, wanted)] if sample else []
+    types = [df.schema[c].dataType for c in order]
+    cuts = [F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(row, types, order)]) for row in dict.fromkeys(picked)]
+    if not cuts:
+        return df.withColumn(CHUNK, F.lit(0).cast("long")), 1
+    return df.withColumn(CHUNK, _number_of_cuts_below(F.struct(*order), cuts)), len(cuts) + 1
+
+
+def _chunked(df: DataFrame, order_col: str, keys=(), max_rows: int = DEFAULT_MAX_ROWS, tiebreak: str | None = None):
     """Add ``_chunk``: 0 for keys with at most ``max_rows`` rows, else a range index of ``order_col``.
 
-    Chunks are contiguous and increasing in ``order_col`` within a key, and
-    equal order values share a chunk. The split uses the key's min and max,
-    so it assumes the order column is spread roughly evenly, as ids and hash
-    values are.
+    Chunks are contiguous and increasing in ``order_col`` within a key. Without keys they are cut by row
+    count. Within a key the split uses the key's min and max, so it assumes the order column is spread
+    roughly evenly there, as ids are, and equal order values share a chunk.
     """
     keys = list(keys)
     o = F.col(order_col).cast("double")
     if not keys:
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        n, lo, hi = row["n"], row["lo"], row["hi"]
-        if n <= max_rows or lo is None:
-            return df.withColumn(CHUNK, F.lit(0).cast("long")), 1
-        nchunks = -(-n // max_rows)
-        span = float(hi) - float(lo) + 1.0
-        idx = F.floor((o - F.lit(float(lo))) / F.lit(span) * F.lit(float(nchunks))).cast("long")
-        return df.withColumn(CHUNK, F.least(idx, F.lit(nchunks - 1).cast("long"))), nchunks
+        return chunks_by_count(df, list(dict.fromkeys([order_col, tiebreak or order_col])), max_rows)
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order_col).cast("double").alias("_lo"),
         F.max(order_col).cast("double").alias("_hi"),
@@ -110,7 +138,7 @@ def positions(df: DataFrame, order_col: str, tiebreak: str, keys=(), max_rows: i
               out_col: str = "position") -> DataFrame:
     """1-based row number within ``keys`` by ``(order_col, tiebreak)`` ascending."""
     keys = list(keys)
-    chunked, nchunks = _chunked(df, order_col, keys, max_rows)
+    chunked, nchunks = _chunked(df, order_col, keys, max_rows, tiebreak)
     part = keys + [CHUNK]
     w = Window.partitionBy(*part).orderBy(F.col(order_col).asc(), F.col(tiebreak).asc())
     if nchunks == 1:

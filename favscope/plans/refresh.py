@@ -102,11 +102,10 @@ def daily_refresh(spark: SparkSession, base: str, run_date: dt.date = DEFAULT_RU
     report = landing.land(spark, _sources(spark, base), f"{root}/landing", run_date).collect()
     used = {r["table_name"]: r["dump_date"] for r in report}
     snap = {name: landing.read_snapshot(spark, f"{root}/landing", name, date) for name, date in used.items()}
-    validation.fail_on_live_violations(snap["posts"])
-    model_dir = f"{root}/model-{used['posts'].isoformat()}"
-    weights, spec, features = scoring.fit_or_load_features(spark, snap["posts"], snap["tags"], model_dir)
     scores_path = f"{root}/scores-{used['posts'].isoformat()}"
     if not landing.committed(spark, scores_path):
+        model_dir = f"{root}/model-{used['posts'].isoformat()}"
+        weights, spec, features = scoring.fit_or_load_features(spark, snap["posts"], snap["tags"], model_dir)
         landing.commit_table(scoring.score(features, weights, spec), scores_path)
     scores = spark.read.parquet(scores_path)
     posts = dumps.current_posts(snap["posts"], ["id", "rating", "file_ext", "tag_string", "fav_count", "is_deleted"])
@@ -240,12 +239,8 @@ SELECT table_name, dump_date, rows FROM counts c
 WHERE dump_date = (SELECT max(dump_date) FROM counts d WHERE d.table_name = c.table_name)
 """
 
-STREAM_UPSERT_POSTS_SQL = """
+STREAM_UPSERT_POSTS_SQL = f"""
 SELECT id, updated_at, tag_string, fav_count, is_deleted, dump_date FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY dump_date DESC NULLS LAST,
-    TRY_CAST(updated_at AS TIMESTAMP) DESC NULLS LAST, updated_at DESC NULLS LAST, fav_count DESC NULLS LAST,
-    up_score DESC NULLS LAST, comment_count DESC NULLS LAST, tag_string DESC NULLS LAST,
-    is_deleted DESC NULLS LAST, created_at DESC NULLS LAST, rating DESC NULLS LAST, file_ext DESC NULLS LAST) AS _rn
-  FROM posts
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY dump_date DESC, {WINNER_ORDER_SQL}) AS _rn FROM posts
 ) WHERE _rn = 1
 """

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from favscope.operators import features as feat, model as mdl, prepare as prep, training, vocabulary as vocab_ops
+from favscope.operators import features as feat, model as mdl, prepare as prep, training, validation, vocabulary as vocab_ops
 from favscope.operators.ordered import DEFAULT_MAX_ROWS
 from favscope.session import checkpoint_root, ensure_checkpoint_dir, qualified_path
 from favscope.sources import dumps, model_store
@@ -80,11 +80,10 @@ def default_model_dir(spark: SparkSession, base: str, name: str = "model") -> st
 
 def fit_or_load(spark: SparkSession, posts: DataFrame, tags: DataFrame, model_dir: str, refit: bool = False,
                 spec: mdl.ModelSpec | None = None, **fit_args):
-    """Load the committed model at ``model_dir``, or fit on the dumps and commit one.
+    """Load the newest committed model of the store ``model_dir``, or fit on the dumps and commit one.
 
-    Returns ``(weights, spec, vocab, codes, stats, fitted)``. Never fits over
-    a committed model unless ``refit`` is set, in which case the new model is
-    committed to a fresh folder name next to it.
+    Returns ``(weights, spec, vocab, codes, stats, fitted)``. With ``refit`` a new model is fitted and
+    committed as the store's next version, which later runs load. Fails when live posts carry a bad rating or timestamp.
     """
     return _fit_or_load(spark, posts, tags, model_dir, refit, spec, **fit_args)[:6]
 
@@ -106,25 +105,25 @@ def fit_or_load_features(spark: SparkSession, posts: DataFrame, tags: DataFrame,
 
 
 def _fit_or_load(spark, posts, tags, model_dir, refit, spec, **fit_args):
-    if model_store.exists(spark, model_dir) and not refit:
-        weights, spec, vocab, codes, stats, _ = model_store.load(spark, model_dir)
+    validation.fail_on_live_violations(posts)
+    newest = model_store.latest(spark, model_dir)
+    if newest and not refit:
+        weights, spec, vocab, codes, stats, _ = model_store.load(spark, newest)
         return weights, spec, vocab, codes, stats, False, None
     spec = spec or mdl.ModelSpec()
     inputs = fit_inputs(posts, tags)
     weights, losses = training.fit(inputs["features"], spec, **fit_args)
     # Score with the weights exactly as they are stored, so a reload reproduces the same scores.
     weights = weights.astype("float32").astype("float64")
-    target = model_dir if not model_store.exists(spark, model_dir) else f"{model_dir}-refit"
-    model_store.save(spark, target, weights, spec, inputs["vocab"], inputs["codes_df"], inputs["scaler"],
-                     {"fit": {k: v for k, v in fit_args.items()}}, training.loss_table(spark, losses))
+    model_store.save(spark, model_store.next_version(spark, model_dir), weights, spec, inputs["vocab"], inputs["codes_df"], inputs["scaler"],
+                     {"fit": {k: v for k, v in fit_args.items()}}, losses)
     return weights, spec, inputs["vocab"], inputs["codes"], inputs["stats"], True, inputs["features"]
 
 
 def score(features: DataFrame, weights, spec: mdl.ModelSpec) -> DataFrame:
     """``id, fav_score, adjusted_score`` (``adjusted = target - fav_score``) for every feature row."""
-    preds = training.predict(features, weights, spec)
-    return preds.join(features.select("id", F.col("fav_count").alias("_target")), on="id", how="inner") \
-        .select("id", "fav_score", (F.col("_target") - F.col("fav_score")).alias("adjusted_score"))
+    return training.predict(features, weights, spec, keep=("id", "fav_count")).select(
+        "id", "fav_score", (F.col("fav_count") - F.col("fav_score")).alias("adjusted_score"))
 
 
 def score_with_model(spark: SparkSession, posts: DataFrame, tags: DataFrame, model_dir: str,

@@ -25,51 +25,18 @@ POST_COLUMNS = (
     "fav_count", "up_score", "down_score", "comment_count", "is_deleted",
 )
 
+#: What decides which row of a post counts.
+ORDER_COLUMNS = (
+    "id", "updated_at", "fav_count", "up_score", "comment_count", "down_score", "is_deleted", "tag_string", "created_at",
+    "rating", "file_ext", "uploader_id",
+)
+
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables (``{base}/{name}.parquet``)."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-# Column types of the dump tables when they arrive as CSV text.
-DUMP_TYPES = {
-    "posts": {"id": "long", "uploader_id": "long", "created_at": "string", "updated_at": "string",
-              "rating": "string", "tag_string": "string", "file_ext": "string", "fav_count": "long",
-              "up_score": "long", "down_score": "long", "comment_count": "long", "is_deleted": "string"},
-    "tags": {"name": "string", "post_count": "long"},
-    "pools": {"id": "long", "post_ids": "string"},
-}
-
-DUMP_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
-
-
-def read_csv_dumps(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A dump table from CSV files with a header (plain or gzip), one file per dump day.
-
-    Columns are picked by header name, read as text and cast with
-    ``try_cast``, so a malformed value becomes null for validation to count
-    instead of failing the scan; quoted fields may span lines. ``dump_date``
-    comes from the ``yyyy-MM-dd`` in each file's name. Columns the table does
-    not use are ignored, and a missing one is an error. All files under
-    ``path`` must share one header (Spark maps columns by the first file's
-    header); a file whose header differs fails the scan. An empty field reads
-    as null, because CSV cannot tell an empty text from a missing one, except in ``tag_string``: a post
-    without tags has an empty one.
-    """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).option("enforceSchema", False).option("nullValue", "\0").csv(path))
-    types = DUMP_TYPES[name]
-    missing = [c for c in types if c not in raw.columns]
-    if missing:
-        raise ValueError(f"{name} dump lacks columns {missing}")
-    date_text = F.regexp_extract(F.col("_metadata.file_name"), DUMP_DATE_PATTERN, 1)
-    return raw.select(
-        *[(F.coalesce(c, F.lit("")) if c == "tag_string" else F.nullif(F.col(c), F.lit("")).try_cast(t)).alias(c)
-          for c, t in types.items()],
-        F.to_date(F.nullif(date_text, F.lit(""))).alias("dump_date"),
-    )
-
-
 def latest_dump_date(df: DataFrame) -> dt.date | None:
     """The greatest ``dump_date`` of a table (one scalar; metadata-only on date-partitioned data)."""
     return df.agg(F.max("dump_date")).first()[0]
@@ -84,30 +51,13 @@ def latest_dump(df: DataFrame) -> DataFrame:
 
 
 def _winner_order():
-    return [
-        sortable_dump_time(F.col("updated_at")).desc_nulls_last(),
-        F.col("updated_at").desc_nulls_last(),
-        F.col("fav_count").desc_nulls_last(),
-        F.col("up_score").desc_nulls_last(),
-        F.col("comment_count").desc_nulls_last(),
-        F.col("down_score").asc_nulls_last(),
-        F.col("is_deleted").asc_nulls_last(),
-        F.col("tag_string").asc_nulls_last(),
-        F.col("created_at").asc_nulls_last(),
-        F.col("rating").asc_nulls_last(),
-        F.col("file_ext").asc_nulls_last(),
-        F.col("uploader_id").asc_nulls_last(),
-    ]
+    """Newest update first, then most favourites. The other columns only make the choice the same everywhere."""
+    return [c.desc_nulls_last() for c in (
+        sortable_dump_time(F.col("updated_at")), *(F.col(name) for name in ORDER_COLUMNS if name != "id"))]
 
 
 # Ordering of the winner within an id, in DuckDB spelling, for reference queries.
-WINNER_ORDER_SQL = (
-    "TRY_CAST(updated_at AS TIMESTAMP) DESC NULLS LAST, updated_at DESC NULLS LAST, "
-    "fav_count DESC NULLS LAST, up_score DESC NULLS LAST, comment_count DESC NULLS LAST, "
-    "down_score ASC NULLS LAST, is_deleted ASC NULLS LAST, tag_string ASC NULLS LAST, "
-    "created_at ASC NULLS LAST, rating ASC NULLS LAST, file_ext ASC NULLS LAST, "
-    "uploader_id ASC NULLS LAST"
-)
+WINNER_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in ("TRY_CAST(updated_at AS TIMESTAMP)", *ORDER_COLUMNS[1:]))
 
 
 def one_row_per_post(rows: DataFrame, newest_dump_first: bool = False) -> DataFrame:
@@ -129,17 +79,12 @@ def current_posts(posts: DataFrame, columns=None) -> DataFrame:
     """One row per post of the newest posts dump, with raw values."""
     newest = latest_dump(posts)
     if columns is not None:
-        keep = list(dict.fromkeys([*columns, *_order_columns()]))
+        keep = list(dict.fromkeys([*columns, *ORDER_COLUMNS]))
         newest = newest.select(*keep)
     out = one_row_per_post(newest)
     return out.select(*columns) if columns is not None else out
 
 
-def _order_columns():
-    return ["id", "updated_at", "fav_count", "up_score", "comment_count", "down_score", "is_deleted",
-            "tag_string", "created_at", "rating", "file_ext", "uploader_id"]
-
-
 def live(posts: DataFrame) -> DataFrame:
     """Posts whose ``is_deleted`` flag is exactly ``'f'``; null or other flags are not live."""
     return posts.where(F.col("is_deleted") == F.lit("f"))

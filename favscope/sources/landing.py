@@ -28,6 +28,14 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)))
 
 
+def committed_parts(spark: SparkSession, folder: str, prefix: str) -> set[int]:
+    """The numbers ``n`` for which ``{folder}/{prefix}{n}`` is committed."""
+    fs, p, _ = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = [name[len(prefix):] for name in names if name.startswith(prefix)]
+    return {int(n) for n in numbers if n.isdigit() and committed(spark, f"{folder}/{prefix}{n}")}
+
+
 def commit_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path`` atomically (temporary folder, marker, rename)."""
     spark = df.sparkSession

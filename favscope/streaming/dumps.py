@@ -3,27 +3,38 @@
 Dump rows arrive as files in any order and batching. Each job reads them with
 ``readStream``, keeps a checkpoint so that a restart neither loses nor repeats
 rows, and writes through ``foreachBatch`` into folders named by batch id, so a
-replayed batch overwrites its own output instead of adding to it.
+replayed batch overwrites its own output instead of adding to it. A run takes
+in all files that are there and stops.
 
-* :func:`ingest` counts rows per dump date with a stateful aggregation and
-  keeps the newest dump of every table as its snapshot.
-* :func:`upsert_posts` keeps one row per post id: a stateful ``max`` over the
-  winner ordering (greatest dump date, latest ``updated_at``, largest
-  ``fav_count``), emitted in update mode.
-* :func:`score_new_posts` scores new or changed live rows with a committed model.
+* :func:`ingest` lands the rows of every table and then makes the newest dump
+  its snapshot.
+* :func:`upsert_posts` keeps a stored table with one row per post id.
+* :func:`score_new_posts` scores new or changed live rows with a committed
+  model. What was scored last is kept as state per post, so a batch costs no
+  more after a year than on the first day.
 
-For a large posts table the upsert state is as big as the current table;
-configure the RocksDB state store provider for it.
+Rows of one post are ranked as in :mod:`favscope.sources.dumps`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from favscope.functions.timestamps import sortable_dump_time
+from favscope.sources.dumps import ORDER_COLUMNS, live, one_row_per_post
+from favscope.sources.landing import commit_table, committed_parts
 
 UPSERT_COLUMNS = ("id", "updated_at", "tag_string", "fav_count", "is_deleted", "dump_date")
+#: After so many batches their rows are merged into the stored table.
+MERGE_EVERY = 8
+CONTENT = ("created_at", "rating", "tag_string", "fav_count", "up_score", "down_score", "comment_count", "is_deleted", "file_ext")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,8 +54,9 @@ def dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(stream: DataFrame, take, checkpoint: str) -> None:
+    """Hand every batch of the stream to ``take(batch, batch_id)`` until nothing new is left."""
+    query = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -53,107 +65,108 @@ def _run(writer, checkpoint: str) -> None:
 def ingest(spark: SparkSession, sources: dict, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every table's rows into the landing area; report the newest dump per table.
 
-    Returns ``table_name, dump_date, rows`` with the greatest date seen for
-    each table and the rows landed with it, repeats included.
+    Returns ``table_name, dump_date, rows`` with the greatest date seen for each table and the rows landed
+    with it, repeats included. The table ``current`` names each table's snapshot. It changes only after a
+    run has landed all files that are there, so it never points to a dump of which half is still to be read.
     """
     reports = []
     for name, path in sources.items():
-        stream = dump_stream(spark, path, max_files_per_trigger)
-        table_root = f"{out_root.rstrip('/')}/{name}"
+        rows = f"{out_root}/{name}/rows"
 
-        def land(batch: DataFrame, batch_id: int, table_root=table_root) -> None:
-            batch.write.mode("overwrite").partitionBy("dump_date").parquet(f"{table_root}/rows/batch={batch_id:010d}")
+        def land(batch: DataFrame, batch_id: int, rows=rows) -> None:
+            batch.write.mode("overwrite").partitionBy("dump_date").parquet(f"{rows}/batch={batch_id:010d}")
 
-        _run(stream.writeStream.foreachBatch(land), f"{table_root}/_checkpoint_rows")
+        _run(dump_stream(spark, path, max_files_per_trigger), land, f"{out_root}/{name}/_checkpoint")
+        newest = spark.read.parquet(rows).groupBy("dump_date").agg(F.count("*").alias("rows")).orderBy(F.desc("dump_date")).limit(1)
+        newest.select(F.lit(name).alias("table_name"), "dump_date", "rows").write.mode("overwrite").parquet(f"{out_root}/{name}/current")
+        reports.append(f"{out_root}/{name}/current")
+    return spark.read.parquet(*reports)
 
-        counts = stream.groupBy("dump_date").agg(F.count(F.lit(1)).alias("rows"))
 
-        def publish(batch: DataFrame, batch_id: int, table_root=table_root) -> None:
-            # Complete mode hands over every dump date seen so far; the newest is the snapshot.
-            batch.write.mode("overwrite").parquet(f"{table_root}/counts")
+def snapshot(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """Rows of a table's current dump."""
+    current = spark.read.parquet(f"{out_root}/{table}/current").first()["dump_date"]
+    return spark.read.parquet(f"{out_root}/{table}/rows").where(F.col("dump_date") == F.lit(current)).drop("batch")
 
-        _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{table_root}/_checkpoint_counts")
-        newest = spark.read.parquet(f"{table_root}/counts").orderBy(F.col("dump_date").desc()).limit(1)
-        reports.append(newest.select(F.lit(name).alias("table_name"), "dump_date", F.col("rows").cast("long")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
 
+def upsert_posts(spark: SparkSession, posts_path: str, out_root: str, columns=UPSERT_COLUMNS,
+                 max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Keep one row per post id as dump rows stream in; returns the current table.
 
-def snapshot(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """Rows of a table's newest landed dump."""
-    root = f"{out_root.rstrip('/')}/{table}"
-    newest = spark.read.parquet(f"{root}/counts").agg(F.max("dump_date")).first()[0]
-    return spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows/*/dump_date={newest}") \
-        .drop("batch").withColumn("dump_date", F.lit(newest))
+    A batch adds its own best row of each post. Every ``merge_every`` batches these rows are merged into the
+    stored table, whose next version is committed under the number of the last batch it holds.
+    """
+    kept = list(dict.fromkeys([*columns, *ORDER_COLUMNS, "dump_date"]))
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        one_row_per_post(batch.select(*kept), newest_dump_first=True).write.mode("overwrite").parquet(
+            f"{out_root}/updates/batch={batch_id:010d}")
+        if (batch_id + 1) % merge_every == 0 and batch_id not in committed_parts(spark, f"{out_root}/table", "upto="):
+            commit_table(stored_posts(spark, out_root), f"{out_root}/table/upto={batch_id:010d}")
 
-def _winner_key():
-    return F.struct(
-        F.col("dump_date").alias("k0"), sortable_dump_time(F.col("updated_at")).alias("k1"),
-        F.col("updated_at").alias("k2"), F.col("fav_count").alias("k3"), F.col("up_score").alias("k4"),
-        F.col("comment_count").alias("k5"), F.col("tag_string").alias("k6"), F.col("is_deleted").alias("k7"),
-        F.col("created_at").alias("k8"), F.col("rating").alias("k9"), F.col("file_ext").alias("k10"),
-    )
+    _run(dump_stream(spark, posts_path, max_files_per_trigger), add, f"{out_root}/_checkpoint")
+    return stored_posts(spark, out_root).select(*columns)
 
 
-def upsert_posts(spark: SparkSession, posts_path: str, out_root: str, columns=UPSERT_COLUMNS,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep one row per post id as dump rows stream in; returns the current table."""
-    stream = dump_stream(spark, posts_path, max_files_per_trigger)
-    payload = F.struct(*[F.col(c) for c in columns])
-    winners = stream.groupBy("id").agg(F.max(F.struct(_winner_key().alias("key"), payload.alias("row"))).alias("w"))
-    root = out_root.rstrip("/")
+def stored_posts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest version of the stored table with the updates since."""
+    upto = max(committed_parts(spark, f"{out_root}/table", "upto="), default=-1)
+    rows = spark.read.parquet(f"{out_root}/updates").where(F.col("batch") > upto).drop("batch")
+    if upto >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{out_root}/table/upto={upto:010d}"))
+    return one_row_per_post(rows, newest_dump_first=True)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("w").write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id:010d}")
 
-    _run(winners.writeStream.outputMode("update").foreachBatch(write), f"{root}/_checkpoint")
-    return current_table(spark, out_root, columns)
+class ChangedPosts(StatefulProcessor):
+    """Lets a post's newest row pass if its content differs from what passed last. Older rows that arrive late change nothing."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "place string, content long")
 
-def current_table(spark: SparkSession, out_root: str, columns=UPSERT_COLUMNS) -> DataFrame:
-    """The upserted table: per id, the greatest emitted winner (later batches can only raise it)."""
-    updates = spark.read.parquet(f"{out_root.rstrip('/')}/updates")
-    best = updates.groupBy(F.col("w.row.id").alias("_id")).agg(F.max("w").alias("w"))
-    return best.select(*[F.col(f"w.row.{c}").alias(c) for c in columns])
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        newest = pd.concat([part.sort_values("place").tail(1) for part in rows]).sort_values("place").tail(1)
+        place, content = newest["place"].iloc[0], int(newest["content"].iloc[0])
+        last = self.last.get() if self.last.exists() else None
+        if last is None or place > last[0]:
+            self.last.update((place, content))
+            if last is None or content != last[1]:
+                yield newest
+
+    def close(self) -> None:
+        pass
+
+
+def changed_posts(rows: DataFrame) -> DataFrame:
+    """The streamed rows that are new or changed for their post, ``content`` fingerprint included."""
+    # Text that sorts as the rows of a post rank: dump date, then update time (null lowest), then favourites.
+    place = F.concat_ws("|", F.date_format("dump_date", "yyyy-MM-dd"),
+                        F.coalesce(F.date_format(sortable_dump_time(F.col("updated_at")), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")),
+                        F.lpad(F.greatest(F.coalesce("fav_count", F.lit(0)), F.lit(0)).cast("string"), 19, "0"))
+    named = rows.select("id", "uploader_id", "updated_at", "dump_date", *CONTENT, place.alias("place"), F.xxhash64(*CONTENT).alias("content"))
+    return named.groupBy("id").transformWithStateInPandas(ChangedPosts(), named.schema, "Append", "None")
 
 
 def score_new_posts(spark: SparkSession, posts_path: str, out_root: str, weights, spec, vocab: DataFrame,
-                    codes: dict, stats: dict) -> DataFrame:
+                    codes: dict, stats: dict, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append scores of new or changed live rows, using a committed model's weights and inputs.
 
-    Within a micro-batch rows are reduced to one per id and prepared with the
-    model's vocabulary, codes and scaler; a creation time missing in the
-    batch is filled from the batch's next post. A row whose content
-    equals what was last scored for its id is not scored again. Returns ``id, dump_date, fav_score``.
+    Rows are prepared with the model's vocabulary, codes and scaler; a creation time missing in the
+    batch is filled from the batch's next post. Returns ``id, dump_date, fav_score`` of all scores so far.
     """
     from favscope.operators import training
     from favscope.plans.scoring import build_features
-    from favscope.sources.dumps import live, one_row_per_post
-
-    stream = dump_stream(spark, posts_path)
-    root = out_root.rstrip("/")
-    content = ["created_at", "rating", "tag_string", "fav_count", "up_score", "down_score", "comment_count",
-               "is_deleted", "file_ext"]
-    scored_path = f"{root}/scores"
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        cur = one_row_per_post(batch, newest_dump_first=True).withColumn("_content", F.xxhash64(*[F.col(c) for c in content]))
-        try:
-            # A batch delivered again must not see its own scores, and only a row's latest content counts.
-            seen = spark.read.parquet(scored_path).where(F.col("batch") < batch_id)
-            latest = seen.groupBy("id").agg(F.max_by("_content", "batch").alias("_content"))
-            cur = cur.join(latest, on=["id", "_content"], how="left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-        rows = live(cur)
-        features, _, _ = build_features(rows, vocab, codes, stats, persist=False)
-        preds = training.predict(features, weights, spec)
-        out = preds.join(rows.select("id", "dump_date", "_content"), "id")
-        out.write.mode("overwrite").parquet(f"{scored_path}/batch={batch_id:010d}")
 
-    _run(stream.writeStream.foreachBatch(score_batch), f"{root}/_checkpoint")
-    return spark.read.parquet(scored_path).select("id", "dump_date", "fav_score")
+    def score(batch: DataFrame, batch_id: int) -> None:
+        rows = live(batch).persist()
+        features, _, _ = build_features(rows, vocab, codes, stats, persist=False)
+        scores = training.predict(features, weights, spec).join(rows.select("id", "dump_date"), "id")
+        scores.write.mode("overwrite").parquet(f"{out_root}/scores/batch={batch_id:010d}")
+        rows.unpersist()
+
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # the only store that keeps values of a processor's own
+    try:
+        _run(changed_posts(dump_stream(spark, posts_path, max_files_per_trigger)), score, f"{out_root}/_checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, store)
+    return spark.read.parquet(f"{out_root}/scores").select("id", "dump_date", "fav_score")

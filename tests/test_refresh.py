@@ -1,13 +1,17 @@
 """The scheduled refresh: its link lists the written selection in order, and a rerun repeats it."""
 
 import os
+import tempfile
 import urllib.parse
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from favscope.operators import merge
-from favscope.plans import refresh
+from favscope.operators import merge, model as mdl, validation
+from favscope.plans import model_jobs, refresh, scoring
+from favscope.sources import dumps
 
 
 def _base():
@@ -34,9 +38,6 @@ def test_link_lists_the_written_selection_and_reruns_repeat_it(spark):
 
 def test_scores_after_a_fresh_fit_equal_scores_after_a_reload(spark):
     """The fit scores with the features it trained on; a reload rebuilds them from the saved model."""
-    from favscope.plans import scoring
-    from favscope.sources import dumps
-
     base = _base()
     posts, tags = dumps.load(spark, base, "posts"), dumps.load(spark, base, "tags")
     model_dir = scoring.default_model_dir(spark, base, "reload-check")
@@ -45,6 +46,68 @@ def test_scores_after_a_fresh_fit_equal_scores_after_a_reload(spark):
     assert fresh and fresh == again
 
 
+def test_a_refit_becomes_the_model_in_use(spark, monkeypatch):
+    """Fits are made up here: each one commits a model that can be told apart."""
+    base, fits = sf_dir("sf0.001"), []
+
+    def fit(features, spec, **args):
+        fits.append(len(fits) + 1)
+        return np.full(mdl.parameter_count(spec), float(len(fits))), spark.createDataFrame([], "step long, loss double")
+
+    monkeypatch.setattr(scoring.training, "fit", fit)
+    posts, tags = dumps.load(spark, base, "posts"), dumps.load(spark, base, "tags")
+    store, spec = tempfile.mkdtemp(prefix="run-", dir="/tmp"), mdl.ModelSpec(width=4, buckets=8, hidden=(4, 4), cross_ranks=(1,))
+    used = [scoring.fit_or_load(spark, posts, tags, store, refit=refit, spec=spec)[0][0] for refit in (False, False, True, False, True, False)]
+    assert used == [1, 1, 2, 2, 3, 3]
+
+
+def test_a_stopped_refresh_does_not_redo_committed_scores(spark, monkeypatch):
+    base = _base()
+    first = refresh.daily_refresh(spark, base).collect()
+
+    def again(*args, **kwargs):
+        raise AssertionError("features must not be built for scores that are committed")
+
+    monkeypatch.setattr(scoring, "build_features", again)
+    monkeypatch.setattr(scoring, "fit_inputs", again)
+    assert refresh.daily_refresh(spark, base).collect() == first
+
+
+def test_heldout_posts_are_predicted_better_than_by_a_constant(spark):
+    row = model_jobs.evaluate_heldout_loss(spark, sf_dir("sf0.001")).first()
+    assert row.model_loss < row.baseline_loss and abs(row.n_heldout - (row.n_train + row.n_heldout) / 10) <= 1
+
+
+def test_rescoring_refits_nothing(spark, monkeypatch):
+    first = {r.id: r.fav_score for r in model_jobs.rescore_with_saved_model(spark, _base()).collect()}
+
+    def fit(*args, **kwargs):
+        raise AssertionError("the saved model must be used")
+
+    monkeypatch.setattr(scoring.training, "fit", fit)
+    monkeypatch.setattr(scoring.prep, "scaler_statistics", fit)
+    assert {r.id: r.fav_score for r in model_jobs.rescore_with_saved_model(spark, _base()).collect()} == first
+
+
+def test_bad_live_rows_stop_every_scoring_run(spark):
+    base = sf_dir("sf0.001")
+    posts, tags = dumps.load(spark, base, "posts"), dumps.load(spark, base, "tags")
+    bad = posts.withColumn("updated_at", F.lit("yesterday"))  # made up for the test
+    with pytest.raises(ValueError, match="timestamp"):
+        scoring.score_with_model(spark, bad, tags, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_every_violating_row_is_quarantined_with_its_rule(spark):
+    posts = dumps.load(spark, sf_dir("odd"), "posts")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/posts"
+    counts = {r.rule: r.violations for r in validation.validate_posts(posts, path).collect()}
+    kept = spark.read.parquet(path)
+    found = {r.rule: r["count"] for r in kept.groupBy("rule").count().collect()}
+    ids = kept.where("rule = 'conflicting_id'").select("id").distinct().count()
+    assert counts["repeated_row"] > 0 and counts["conflicting_id"] > 0
+    assert {rule: n for rule, n in counts.items() if n} == found | {"conflicting_id": ids}
+
+
 def test_dumps_merge_in_any_order(spark):
     posts = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "posts.parquet"))
     days = [posts.where(F.col("dump_date") == r[0]) for r in posts.select("dump_date").distinct().orderBy("dump_date").collect()]

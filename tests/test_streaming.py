@@ -8,19 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, rows_of_duck, rows_of_spark, sf_dir
+from favscope.operators import training
+from favscope.plans import scoring
+from favscope.plans.refresh import STREAM_UPSERT_POSTS_SQL
 from favscope.streaming import dumps as streams
 
-UPSERT_SQL = """
-SELECT id, updated_at, tag_string, fav_count, is_deleted, dump_date FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY dump_date DESC NULLS LAST,
-    TRY_CAST(updated_at AS TIMESTAMP) DESC NULLS LAST, updated_at DESC NULLS LAST, fav_count DESC NULLS LAST,
-    up_score DESC NULLS LAST, comment_count DESC NULLS LAST, tag_string DESC NULLS LAST,
-    is_deleted DESC NULLS LAST, created_at DESC NULLS LAST, rating DESC NULLS LAST, file_ext DESC NULLS LAST) AS _rn
-  FROM posts
-) WHERE _rn = 1
-"""
-
-
 def _split_files(spark, base, parts, seed):
     """Copy the posts table into ``parts`` files of shuffled rows (newer dump rows may come first)."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -41,11 +33,11 @@ def test_upsert_matches_batch_winner(spark, parts, per_trigger):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     landing = _split_files(spark, base, parts, seed=parts)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = streams.upsert_posts(spark, landing, out, max_files_per_trigger=per_trigger)
-    want = rows_of_duck(duck(base, ("posts",)), UPSERT_SQL)
+    got = streams.upsert_posts(spark, landing, out, max_files_per_trigger=per_trigger, merge_every=2)
+    want = rows_of_duck(duck(base, ("posts",)), STREAM_UPSERT_POSTS_SQL)
     assert rows_of_spark(got) == want
     # A restart from the checkpoint finds nothing new and changes nothing.
-    again = streams.upsert_posts(spark, landing, out, max_files_per_trigger=per_trigger)
+    again = streams.upsert_posts(spark, landing, out, max_files_per_trigger=per_trigger, merge_every=2)
     assert rows_of_spark(again) == want
 
 
@@ -61,25 +53,26 @@ def test_ingest_counts_newest_dump(spark):
     assert snap.count() == want[1]
 
 
-def test_a_batch_delivered_again_keeps_its_scores(spark, monkeypatch):
-    from favscope.operators import training
-    from favscope.plans import scoring
-
+def test_only_new_and_changed_posts_are_scored(spark, monkeypatch):
+    # The model is replaced by a constant; what matters here is which posts reach it.
     monkeypatch.setattr(scoring, "build_features", lambda rows, *args, **kwargs: (rows, None, None))
     monkeypatch.setattr(training, "predict", lambda rows, *args: rows.select("id", F.lit(1.0).alias("fav_score")))
-    batches = []
-    monkeypatch.setattr(streams, "_run", lambda writer, checkpoint: [writer(*batch) for batch in batches])
-
-    class Stream:
-        writeStream = property(lambda self: self)
-
-        def foreachBatch(self, write):
-            return write
-
-    monkeypatch.setattr(streams, "dump_stream", lambda *args: Stream())
     posts = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "posts.parquet"))
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    batches[:] = [(posts, 0)]
-    first = streams.score_new_posts(spark, "", out, None, None, None, {}, {}).count()
-    batches[:] = [(posts, 0), (posts, 1)]
-    assert first > 0 and streams.score_new_posts(spark, "", out, None, None, None, {}, {}).count() == first
+    some = posts.where("is_deleted = 'f'").orderBy(F.desc("dump_date"), "id").dropDuplicates(["id"]).limit(6).persist()
+    first, second, third = (r.id for r in some.orderBy("id").limit(3).collect())
+    landing, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    later, earlier = F.date_add("dump_date", 1), F.date_sub("dump_date", 9)
+    days = [
+        (some, 6),
+        (some.withColumn("dump_date", later), 0),
+        (some.withColumns({"dump_date": F.date_add("dump_date", 2), "fav_count": F.col("fav_count") + F.when(F.col("id") == first, 1).otherwise(0)}), 1),
+        (some.withColumns({"dump_date": earlier, "fav_count": F.lit(0).cast("long")}), 0),
+        (some.where(F.col("id") == second).withColumns({"dump_date": F.date_add("dump_date", 3), "is_deleted": F.lit("t")}), 0),
+        (some.where(F.col("id") == second).withColumns({"dump_date": F.date_add("dump_date", 4)}), 1),
+        (some.where(F.col("id") == third).withColumn("dump_date", F.date_add("dump_date", 4)), 0),
+    ]
+    total = 0
+    for day, (rows, new) in enumerate(days):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        total += new
+        assert streams.score_new_posts(spark, landing, out, None, None, None, {}, {}).count() == total, day

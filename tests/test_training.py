@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from favscope.operators import model as mdl, training
+from favscope.operators import model as mdl, readout, training
 from favscope.sources import model_store
 
 SPEC = mdl.ModelSpec(width=16, buckets=256, cross_ranks=(4, 4), hidden=(64, 64), slots=6)
@@ -40,9 +40,9 @@ def test_beats_the_best_constant(spark, fitted):
     mse, var = scored.agg(F.avg(F.pow(F.col("fav_count") - F.col("fav_score"), 2)), F.var_pop("fav_count")).first()
     assert mse < 0.95 * var
     assert np.all(np.isfinite(weights))
-    steps = [s for s, _ in losses]
-    assert len(steps) == 2 * (-(-3000 // 128) - 1)
-    assert all(np.isfinite(l) for _, l in losses)
+    rows = losses.orderBy("step").collect()
+    assert [r.step for r in rows] == list(range(1, 2 * (-(-3000 // 128) - 1) + 1))
+    assert all(np.isfinite(r.loss) for r in rows)
 
 
 def test_same_seed_and_shards_give_same_weights(spark, fitted):
@@ -60,12 +60,79 @@ def test_prediction_ignores_partitioning(spark, fitted):
     assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12) for k in a)
 
 
-def test_quantile_readout_covers_most_targets(spark, fitted):
+def test_quantile_fit_minimises_the_pinball_loss(spark, fitted):
+    feats, weights, _ = fitted
+    q = 0.9
+    new = readout.solve_readout(feats, weights, SPEC, "pinball", q)
+    pdf = feats.toPandas().sort_values("id")
+    x, y = readout.hidden_layer(weights, mdl.batch_from_pandas(pdf, SPEC), SPEC), pdf["fav_count"].to_numpy()
+
+    def loss(prediction):
+        return np.mean(np.maximum(q * (y - prediction), (q - 1) * (y - prediction)))
+
+    params, last = mdl.unflatten(new, SPEC), len(SPEC.hidden)
+    fit = np.append(params[f"dense{last}_kernel"][:, 0], params[f"dense{last}_bias"])
+    squares = np.linalg.lstsq(x, y, rcond=None)[0]
+    shifted = x @ squares + np.quantile(y - x @ squares, q)
+    assert loss(x @ fit) < loss(shifted) < loss(np.quantile(y, q))
+    assert abs(np.mean(y > x @ fit) - (1 - q)) < 0.02
+    rng = np.random.default_rng(0)
+    assert all(loss(x @ (fit + rng.normal(size=len(fit)) * 0.01 * np.abs(fit))) > loss(x @ fit) - 1e-4 for _ in range(20))
+
+
+def test_ridge_is_chosen_on_posts_left_out():
+    rng = np.random.default_rng(1)
+    x = np.c_[rng.normal(size=(120, 60)), np.ones(120)]
+    for signal, least, most in ((0.0, 0.1, 10.0), (50.0, 1e-7, 1e-3)):
+        y = signal * x[:, :5].sum(axis=1) + rng.normal(size=120)
+        folds = [readout.Moments.terms(x[f::5], y[f::5]) for f in range(5)]
+        assert least <= readout.best_ridge(folds) <= most
+
+
+def test_sums_in_a_tree_equal_one_sum(spark, fitted, monkeypatch):
+    feats, weights, _ = fitted
+    flat = readout.summed(feats, weights, SPEC, readout.Moments.terms)
+    monkeypatch.setattr(readout, "ROWS_PER_PART", 50)
+    monkeypatch.setattr(readout, "FAN_IN", 3)
+    tree = readout.summed(feats, weights, SPEC, readout.Moments.terms)
+    assert np.allclose(sum(flat.values()), sum(tree.values())) and len(tree) == len(flat) == 5
+
+
+def test_crossfit_never_sees_a_posts_own_target(spark, fitted):
     feats, _, _ = fitted
-    weights, _ = training.fit(feats, SPEC, batch_size=128, seed=3, shards=2, steps_per_round=3, kind="pinball", q=0.9)
-    scored = training.predict(feats, weights, SPEC).join(feats, "id")
-    above = scored.agg(F.avg((F.col("fav_count") > F.col("fav_score")).cast("double"))).first()[0]
-    assert above <= 0.12
+    first = readout.crossfit(feats, SPEC, seed=1).toPandas().set_index("id")
+    assert first["fold"].value_counts(normalize=True).between(0.15, 0.25).all() and len(first) == 3000
+    assert (first["adjusted_score"] ** 2).mean() < first["target"].var()
+    fold = F.pmod(F.xxhash64(F.lit(1).cast("long"), F.col("id")), F.lit(5)) + 1
+    changed = feats.withColumn("fav_count", F.when(fold == 2, -F.col("fav_count")).otherwise(F.col("fav_count")))
+    again = readout.crossfit(changed, SPEC, seed=1).toPandas().set_index("id").loc[first.index]
+    same = np.isclose(again["fav_score"], first["fav_score"], atol=1e-9)
+    assert same[first["fold"] == 2].all() and not same[first["fold"] != 2].all()
+
+
+def test_spreads_follow_the_noise(spark, fitted):
+    feats, weights, _ = fitted
+    # Noise made up for the test: posts of rating 2 vary far more than the others.
+    noisy = feats.withColumn("fav_count", F.col("fav_count") + F.when(F.col("rating") == 2, 8.0).otherwise(0.5) * F.randn(3)).checkpoint()
+    scored = readout.confident_scores(noisy, weights, SPEC, readout.fit_gaussian(noisy, weights, SPEC)).checkpoint()
+    row = readout.mean_surprise(scored).first()
+    assert row.model < row.constant - 0.3
+    spread = {r.rating: r.spread for r in scored.join(noisy, "id").groupBy("rating").agg(F.avg("spread").alias("spread")).collect()}
+    assert spread[2] > 2 * spread[0] and scored.where("not spread > 0").isEmpty()
+
+
+def test_more_posts_give_more_shards_and_not_more_rounds():
+    for updates in (1, 3, 6, 60, 600, 6_000_000):
+        shards = training.shards_for(updates)
+        assert -(-updates // (shards * training.DEFAULT_STEPS_PER_ROUND)) <= training.MOST_ROUNDS
+    assert training.shards_for(6_000_000) == 93_750 and training.shards_for(0) == 1
+
+
+def test_states_are_averaged_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(training, "FAN_IN", 3)
+    rows = [(s, "w", 0, s + 1, np.array([float(s), 1.0]).tobytes(), -1, 0.0, 5) for s in range(20)]
+    (row,) = training.averaged(spark.createDataFrame(rows, training.ROUND_SCHEMA), 20).collect()
+    assert np.allclose(np.frombuffer(row["values"]), [sum(s * (s + 1) for s in range(20)) / 210, 1.0])
 
 
 def test_model_store_round_trip(spark, fitted):
@@ -76,7 +143,7 @@ def test_model_store_round_trip(spark, fitted):
     vocab = spark.createDataFrame([("a", 3, 1)], "name string, post_count long, tag_id int")
     codes = spark.createDataFrame([("e", 0), ("q", 1), ("s", 2)], "label string, code int")
     scaler = spark.createDataFrame([("fav_count", 10, 1.0, 2.0)], "measure string, n long, median double, stddev double")
-    model_store.save(spark, path, weights, SPEC, vocab, codes, scaler, {"note": "test"}, training.loss_table(spark, losses))
+    model_store.save(spark, path, weights, SPEC, vocab, codes, scaler, {"note": "test"}, losses)
     assert model_store.exists(spark, path)
     loaded, spec, _, codes_d, stats, settings = model_store.load(spark, path)
     assert spec == SPEC and codes_d == {"e": 0, "q": 1, "s": 2} and stats == {"fav_count": (1.0, 2.0)}
