@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from favscope.llm.bitmaps import in_bitmap, member_bits
-from favscope.llm.near_duplicates import components, shingle_sets
+from favscope.llm.rare_shingles import central_pairs, open_rows, pairs_across, rare_meetings
+from favscope.llm.shingles import shingle_sets
 from favscope.llm.words import mix, text_slices
+from favscope.operators.graph import components
 from favscope.operators.joins import broadcast_if_small
 
 SHINGLE = 4
@@ -38,8 +40,9 @@ PERCENT = 85
 #: Signatures of more classes than this are settled by rare shingles.
 PAIRED_CLASSES = 16
 PARTS = 3
+#: Sets with so many cells get spare ones.
+SPARED_FROM = 8
 DIGEST_CELLS = 256
-FREQUENCY_SLOTS = 1 << 20
 FILTER_BITS = 1 << 27
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SAME = ["n_shingles", "low", "high"]
@@ -59,11 +62,6 @@ def most_apart(total, percent: int):
     return total * (100 - percent) // (100 + percent)
 
 
-def overlap_needed(total, percent: int):
-    """How many shingles two sets with ``total`` shingles between them must share to be linked."""
-    return -(-total * percent // (100 + percent))
-
-
 def _classes(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``text_key``, the set's size and 128-bit fingerprint, and how many shingles fall in each cell."""
     def run(batches):
@@ -87,29 +85,38 @@ def _classes(documents: DataFrame) -> DataFrame:
 
 
 def enumerate_signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of some sets and the number of the set that each belongs to."""
+    """The signatures of some sets and the number of the set that each belongs to.
+
+    Two empty parts would be a signature that many unrelated sets share. Larger sets have spare cells, so that linked
+    sets agree in one cell more than they have spare ones. A set with no more empty signatures than spare cells leaves
+    these out: it still agrees with any linked set in a cell where neither has one. A set with more keeps them all.
+    """
     tops, size = band_tops(percent), np.diff(bounds)
     band = np.searchsorted(tops, size)
     keys, owners = [], []
     for with_band in (band, band + 1):
         apart = most_apart(2 * tops[with_band], percent)
-        cells = np.where((apart > 0) & (size > 0), apart // 2 + 1, 0)
+        needed = np.where((apart > 0) & (size > 0), apart // 2 + 1, 0)
+        spare = np.where(needed >= SPARED_FROM, 1 + needed // 64, 0)
+        cells = needed + spare
         chosen = np.repeat(cells > 0, size)
         owner = np.repeat(np.arange(len(size)), size)[chosen]
         before = np.cumsum(cells) - cells
         part = PARTS * before[owner] + (values[chosen] % (PARTS * cells[owner]).astype(np.uint64)).astype(np.int64)
-        contents = np.zeros(PARTS * int(cells.sum()), np.uint64)
-        np.add.at(contents, part, mix(values[chosen]))
-        contents = contents.reshape(-1, PARTS)
+        contents = np.zeros((int(cells.sum()), PARTS), np.uint64)
+        np.add.at(contents.reshape(-1), part, mix(values[chosen]))
+        used = np.bincount(part, minlength=contents.size).reshape(contents.shape) > 0
         owner = np.repeat(np.arange(len(size)), cells)
+        crowded = np.bincount(owner, used.sum(axis=1) <= 1, len(size)) > spare
         cell = ((with_band[owner] << 40) + np.arange(len(owner)) - before[owner]).astype(np.uint64)
         for left_out in range(PARTS):
+            others = [k for k in range(PARTS) if k != left_out]
             key = mix(cell * np.uint64(PARTS) + np.uint64(left_out))
-            for part in range(PARTS):
-                if part != left_out:
-                    key = mix(key * _FACTOR + contents[:, part])
-            keys.append(key.view(np.int64))
-            owners.append(owner)
+            for k in others:
+                key = mix(key * _FACTOR + contents[:, k])
+            keep = used[:, others].any(axis=1) | crowded[owner]
+            keys.append(key[keep].view(np.int64))
+            owners.append(owner[keep])
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -141,91 +148,6 @@ def _shared_signatures(texts: DataFrame, percent: int) -> DataFrame:
     return rows.join(sizes, "key").checkpoint()
 
 
-def _central_pairs(shared: DataFrame) -> DataFrame:
-    """Each class with the class that shares the most signatures with others, among all that it shares one with."""
-    degree = shared.groupBy("node").agg(F.sum("size").alias("degree"))
-    centres = shared.join(degree, "node").groupBy("key").agg(F.max(F.struct("degree", "node")).alias("centre"))
-    return shared.join(centres, "key").groupBy(F.col("node").alias("b")).agg(F.max("centre").alias("centre")).select(
-        F.col("centre.node").alias("a"), "b").where("a != b")
-
-
-def _open(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of buckets with several components, with each bucket's commonest component as ``main``."""
-    counts = rows.groupBy(*on, "component").count()
-    mains = counts.groupBy(*on).agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                                    F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    return rows.join(mains, on)
-
-
-def _pairs_across(rows: DataFrame, on: list[str], keep=None) -> DataFrame:
-    """Pairs of one bucket but of different components; one of the two is outside the bucket's main component."""
-    other = rows.select(*on, *[F.col(c).alias(f"other_{c}") for c in rows.columns if c not in (*on, "main")])
-    met = rows.where("component != main").join(other, on).where("component != other_component")
-    met = met if keep is None else met.where(keep)
-    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-
-
-def size_step(size: np.ndarray) -> np.ndarray:
-    """Sizes up to 256 each have a step of their own, larger ones share steps of two hundredths."""
-    return np.where(size <= 256, size, 256 + np.floor(np.log(np.maximum(size, 256) / 256) / np.log(1.02)) + 1).astype(np.int64)
-
-
-def early_shingles(values: np.ndarray, frequency: np.ndarray, percent: int):
-    """Where a similar set could first meet this one, when both are ordered from the rarest shingle on.
-
-    Returns rows ``(shingle, step, place, larger)``: as the smaller set of a pair, this one shows its early
-    shingles under its own size; as the larger one, it looks for them under each size a partner can have,
-    as long as enough shingles are left after ``place`` for that size.
-    """
-    size = len(values)
-    seen = frequency[(values % np.uint64(len(frequency))).astype(np.int64)]
-    order = np.lexsort([values, seen])
-    values, others = values[order], seen[order] > 1
-    place = np.flatnonzero(others[:size - int(overlap_needed(2 * size, percent)) + 1])
-    smaller = (values[place], np.full(len(place), int(size_step(np.array(size)))), place, np.zeros(len(place), bool))
-    sizes = np.arange(-(-size * percent // 100), size + 1)
-    steps, first = np.unique(size_step(sizes), return_index=True)
-    last = size - overlap_needed(size + sizes[first], percent)
-    place = np.flatnonzero(others[:int(last.max(initial=-1)) + 1])
-    at, step = np.nonzero(place[:, None] <= last[None, :])
-    larger = (values[place[at]], steps[step], place[at], np.ones(len(at), bool))
-    return tuple(np.concatenate(x) for x in zip(smaller, larger))
-
-
-def _rare_meetings(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in different components that meet early among their rarest shingles."""
-    def count(batches):
-        for batch in batches:
-            for _, offsets, data in text_slices(batch["text"]):
-                values, _ = shingle_sets(data, offsets, SHINGLE)
-                slots, n = np.unique(values % np.uint64(FREQUENCY_SLOTS), return_counts=True)
-                yield pa.record_batch({"slot": slots.astype(np.int64), "n": n})
-
-    def place(batches):
-        for batch in batches:
-            for row, offsets, data in text_slices(batch["text"]):
-                values, bounds = shingle_sets(data, offsets, SHINGLE)
-                for k in range(len(offsets) - 1):
-                    one = values[bounds[k]:bounds[k + 1]]
-                    shingle, step, at, larger = early_shingles(one, frequency.value, percent)
-                    n = len(shingle)
-                    yield pa.record_batch({
-                        "shingle": shingle.view(np.int64), "step": step, "place": at, "larger": pa.array(larger),
-                        "size": np.full(n, len(one)), "node": np.full(n, batch["node"][row + k].as_py())})
-
-    counts = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.least(F.sum("n"), F.lit(2**31 - 1)).alias("n"))
-    slots = np.zeros(FREQUENCY_SLOTS, np.int32)
-    for slot, n in counts.toLocalIterator():
-        slots[slot] = n
-    frequency = texts.sparkSession.sparkContext.broadcast(slots)
-    on = ["shingle", "step"]
-    rows = texts.mapInArrow(place, "shingle long, step long, place long, larger boolean, size long, node long").join(groups, "node")
-    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    total = F.col("size") + F.col("other_size")
-    fits = (F.col("larger") != F.col("other_larger")) & (left * (100 + percent) >= total * percent)
-    return _pairs_across(_open(rows, on).checkpoint(), on, fits)
-
-
 def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold on their full sets.
 
@@ -290,13 +212,13 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
         return shared.select("node").distinct().join(found, "node", "left").select(
             "node", F.coalesce("component", "node").alias("component")).checkpoint()
 
-    central = _central_pairs(shared).checkpoint()
+    central = central_pairs(shared, ["key"]).checkpoint()
     links = _confirmed(central, classes, documents, percent).checkpoint()
     groups = grouped(links)
-    open_rows = _open(shared.join(groups, "node"), ["key"]).checkpoint()
-    few = _pairs_across(open_rows.where(F.col("size") <= PAIRED_CLASSES), ["key"]).distinct()
-    crowded = open_rows.where(F.col("size") > PAIRED_CLASSES).select("node").distinct()
-    rare = _rare_meetings(_texts(documents, classes.join(crowded, "node", "left_semi")), groups, percent).distinct()
+    mixed = open_rows(shared.join(groups, "node"), ["key"]).checkpoint()
+    few = pairs_across(mixed.where(F.col("size") <= PAIRED_CLASSES), ["key"]).distinct()
+    crowded = mixed.where(F.col("size") > PAIRED_CLASSES).select("node").distinct()
+    rare = rare_meetings(_texts(documents, classes.join(crowded, "node", "left_semi")), groups, SHINGLE, percent).distinct()
     links = links.union(_confirmed(few.union(rare).distinct(), classes, documents, percent))
     named = classes.join(components(links), "node", "left").select(*_SAME, F.coalesce("component", "node").alias("component"), "first.doc_id")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

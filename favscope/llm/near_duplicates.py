@@ -11,10 +11,11 @@ Two documents at similarity 0.8 share one of 32 bands with probability
 1 - (1 - 0.8^4)^32, which is above 0.9999999.
 
 Groups of copies never turn into all their pairs. Documents with equal sets are
-one class. Every class is first compared with a single centre, the smallest class
-that it shares a band with, and then with a pivot from another component in each of
-two rounds. After that, all pairs are formed that share a band and are still in
-different components, so the rounds save work and lose no link.
+one class. Every class is first compared with a single centre, the most central class
+that it shares a band with, and then with a pivot from another component. What is still in
+different components after that is compared in pairs where few classes share a band, and by its
+rarest shingles where many do (:mod:`favscope.llm.rare_shingles`), so the rounds save work and
+lose no link.
 
 Texts are lower-cased for A-Z, and words are runs of anything but blanks. Null,
 empty and blank texts have an empty set and are linked with nothing. A row
@@ -29,45 +30,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from favscope.llm.words import LOWER, NOT_BLANK, mix, span_hashes, text_slices, windows, word_spans
+from favscope.llm.rare_shingles import central_pairs, pairs_across, rare_meetings
+from favscope.llm.shingles import shingle_sets
+from favscope.llm.words import mix, text_slices
+from favscope.operators.graph import components
 from favscope.operators.joins import broadcast_if_small
 
 SHINGLE = 5
 REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
 THRESHOLD = 0.8
-HOT_BUCKET = 64
-PIVOT_ROUNDS = 2
+#: Buckets of more classes than this are settled by rare shingles.
+PAIRED_CLASSES = 16
+PIVOT_ROUNDS = 1
 BUCKET = ["band", "key"]
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE):
-    """The distinct shingle fingerprints of each text, ascending within a text, and the bounds of each text's part."""
-    data = LOWER[data]
-    starts, ends, text = word_spans(data, offsets, NOT_BLANK)
-    words, n = span_hashes(data, starts, ends), len(offsets) - 1
-    count = np.bincount(text, minlength=n)
-    shingles = windows(words, size)
-    within = text[:len(shingles)] == text[size - 1:] if len(shingles) else np.empty(0, bool)
-    parts, owners = [shingles[within]], [text[:len(shingles)][within]]
-    first = np.cumsum(count) - count
-    for short in range(1, size):  # a text of fewer words is one shingle
-        which = np.flatnonzero(count == short)
-        if len(which):
-            parts.append(windows(words, short)[first[which]])
-            owners.append(which)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    values = np.concatenate(parts)[order]
-    bounds = np.searchsorted(owner[order], np.arange(n + 1))
-    for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-        values[a:b].sort()
-    owner = np.repeat(np.arange(n), np.diff(bounds))
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], np.searchsorted(owner[new], np.arange(n + 1))
-
-
 def registers(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """HyperMinHash registers, one row of ``REGISTERS`` per set; 0 is an empty register."""
     bits = np.uint64(REGISTERS.bit_length() - 1)
@@ -95,7 +73,7 @@ def sketches(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         for batch in batches:
             for row, offsets, data in text_slices(batch["text"]):
                 n = len(offsets) - 1
-                values, bounds = shingle_sets(data, offsets)
+                values, bounds = shingle_sets(data, offsets, SHINGLE)
                 owner, size = np.repeat(np.arange(n), np.diff(bounds)), np.diff(bounds)
                 low, high = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
                 np.add.at(low, owner, mix(values))
@@ -139,7 +117,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
 def _each_set(texts: pa.Array):
     """The shingle set of each text in turn."""
     for _, offsets, data in text_slices(texts):
-        values, bounds = shingle_sets(data, offsets)
+        values, bounds = shingle_sets(data, offsets, SHINGLE)
         yield from (values[x:y] for x, y in zip(bounds, bounds[1:]))
 
 
@@ -168,27 +146,6 @@ def _verified(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataF
         compare, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``links`` (a, b): the smallest node reachable.
-
-    Each round takes the smallest label among the neighbours and then the label of that label, so labels
-    travel twice as far in every round.
-    """
-    edges = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
-        "node", F.least("node", "near").alias("component")).checkpoint()
-    while True:
-        reached = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(reached, labels.node == reached.a).select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        jump = labels.select(F.col("node").alias("component"), F.col("component").alias("beyond"))
-        new = lower.join(jump, "component", "left").select(
-            "node", "old", F.least("component", F.coalesce("beyond", "component")).alias("component")).checkpoint()
-        labels = new.select("node", "component")
-        if new.where("old != component").isEmpty():
-            return labels
-
-
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` (node, component) after further links, each of which joins two whole groups."""
     for side in ("a", "b"):
@@ -201,12 +158,12 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _mixed(bands: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of buckets with more than one component.
 
-    Adds each row's ``component``, the bucket's commonest one (``main``) and how many rows are in others (``strays``).
+    Adds each row's ``component``, the bucket's commonest one (``main``) and its number of rows (``size``).
     """
     rows = bands.select(*BUCKET, "node").join(groups, "node")
     mixed = rows.groupBy(*BUCKET, "component").count().groupBy(*BUCKET).agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
-        (F.sum("count") - F.max("count")).alias("strays")).where("strays > 0")
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"),
+        F.count("*").alias("parts")).where("parts > 1").drop("parts")
     return rows.join(mixed, BUCKET).checkpoint()
 
 
@@ -218,22 +175,12 @@ def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
     return met.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of classes in one bucket but in different components, so one of the two is no part of the main one.
-
-    A bucket with more than ``HOT_BUCKET`` classes outside its main component is split by every other band
-    first: documents at the threshold share two or more of the 32 bands with probability above 0.99999.
-    """
-    def across(rows: DataFrame, on: list[str]) -> DataFrame:
-        right = rows.select(*on, F.col("node").alias("b"), F.col("component").alias("other"))
-        left = rows.where("component != main").withColumnRenamed("node", "a")
-        return left.join(right, on).where("component != other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-    hot = rows.where(F.col("strays") > HOT_BUCKET)
-    second = hot.select("node", F.col("band").alias("band2"), F.col("key").alias("key2"))
-    finer = hot.join(second, "node").where("band < band2")
-    return across(rows.where(F.col("strays") <= HOT_BUCKET), BUCKET).union(
-        across(finer, [*BUCKET, "band2", "key2"])).distinct()
+def _open_pairs(rows: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes that share a bucket but are in different components."""
+    few = pairs_across(rows.where(F.col("size") <= PAIRED_CLASSES).drop("size"), BUCKET)
+    crowded = rows.where(F.col("size") > PAIRED_CLASSES).select("node").distinct()
+    crowded = texts.join(broadcast_if_small(crowded), "node").dropDuplicates(["node"])
+    return few.union(rare_meetings(crowded, groups, SHINGLE, round(100 * threshold))).distinct()
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -249,19 +196,18 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     texts = documents.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     bands = _bands(nodes)
-    centres = bands.groupBy("band", "key").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
-    shared = bands.join(centres.drop("size"), ["band", "key"]).checkpoint()
-    tested = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
+    sizes = bands.groupBy(*BUCKET).agg(F.count("*").alias("size")).where("size > 1")
+    shared = bands.join(sizes, BUCKET).checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
         return _verified(_likely(pairs, nodes, threshold), texts, threshold)
 
-    groups = _merged(nodes.select("node", F.col("node").alias("component")), links(tested))
+    groups = _merged(nodes.select("node", F.col("node").alias("component")), links(central_pairs(shared, BUCKET)))
     rows_left = _mixed(shared, groups)
     for turn in range(PIVOT_ROUNDS):
         groups = _merged(groups, links(_pivot_pairs(rows_left, turn)))
         rows_left = _mixed(rows_left, groups)
-    groups = _merged(groups, links(_open_pairs(rows_left).join(tested, ["a", "b"], "left_anti")))
+    groups = _merged(groups, links(_open_pairs(rows_left, groups, texts, threshold)))
     named = classes.join(groups, "node", "left").select(*same, F.col("component").alias("component_id"))
     linked = rows.where("n_shingles > 0").join(named, same).select("doc_id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from favscope.llm import jaccard_join
-from favscope.llm.jaccard_join import early_shingles, enumerate_signatures
+from favscope.llm.jaccard_join import enumerate_signatures
+from favscope.llm.rare_shingles import early_shingles
 
 
 def made_up_rows():

@@ -96,9 +96,9 @@ def test_hot_anchors_give_the_same(monkeypatch, documents):
     assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(documents).collect()} == want
 
 
-@pytest.mark.parametrize("hot, percent", [(64, 85), (1, 80)])
-def test_near_duplicates(monkeypatch, documents, rows, empty, hot, percent):
-    monkeypatch.setattr(near_duplicates, "HOT_BUCKET", hot)
+@pytest.mark.parametrize("paired, percent", [(16, 85), (1, 80)])
+def test_near_duplicates(monkeypatch, documents, rows, empty, paired, percent):
+    monkeypatch.setattr(near_duplicates, "PAIRED_CLASSES", paired)
     sets = {}
     for k, text in rows:
         words = SOLID.findall(lower(text))
