@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from favscope.llm.words import LOWER, mix, text_slices
 
 SIZES = (3, 4, 5)
+#: N-grams take some 50 times the memory of their text.
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x100000001B3)
 _TABLE_BITS = np.uint64(22)
 
@@ -39,6 +41,11 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @property
+    def learnt(self) -> bool:
+        """False if the labels told nothing, so that every text gets the same score."""
+        return bool(self.weights.any())
+
     def table(self) -> np.ndarray:
         """Which leading bits any known n-gram has: a fast first test for the many unknown ones."""
         seen = np.zeros(1 << int(_TABLE_BITS), bool)
@@ -50,7 +57,7 @@ def _gram_slices(texts: pa.Array):
     """Per slice of texts: first row, then for each n-gram size the text number and fingerprint of every n-gram."""
     texts = pc.fill_null(texts, "")
     lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    for row, offsets, data in text_slices(texts):
+    for row, offsets, data in text_slices(texts, SLICE_BYTES):
         n = len(offsets) - 1
         chars = np.frombuffer(LOWER[data].tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64)
         text = np.repeat(np.arange(n), lengths[row:row + n])
@@ -182,12 +189,11 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text", keep: tuple[s
     def run(batches):
         table, known = shared.value.table(), shared.value
         for batch in batches:
-            total = np.full(batch.num_rows, known.intercept)
             for row, n, found in _gram_slices(batch[text]):
                 texts, ids = _known(found, known.grams, table)
-                total[row:row + n] += np.bincount(texts, known.weights[ids], n)
-            scores = pa.array(1.0 / (1.0 + np.exp(-np.clip(total, -700, 700))))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), scores], [*keep, out])
+                total = known.intercept + np.bincount(texts, known.weights[ids], n)
+                scores = pa.array(1.0 / (1.0 + np.exp(-np.clip(total, -700, 700))))
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, n) for c in keep), scores], [*keep, out])
 
     schema = df.select(*keep).withColumn(out, F.lit(0.0)).schema
     return rows.mapInArrow(run, schema)
