@@ -4,7 +4,7 @@
 ``docs`` is what the stage before kept and ``sf_dir`` the folder with the tables
 ``labels`` and ``benchmark``, and returns the documents that go on. The last
 stage returns piece ids. Rows without a ``doc_id`` are never dropped as copies
-or as contaminated.
+or as contaminated. Without labels of both kinds nothing is dropped as toxic.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop every document that the classifier calls toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    if not model.learnt:
+        return docs
     scored = toxicity.score(docs, model, keep=tuple(docs.columns), out="_toxicity")
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 
@@ -37,9 +39,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of each document that is stored several times."""
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    stored = ["doc_id", "_text"]
+    repeated = broadcast_if_small(left.where("doc_id is not null").groupBy(*stored).count().where("count > 1").drop("count"))
+    once, again = left.join(repeated, stored, "left_anti"), left.join(repeated, stored, "left_semi")
+    return once.unionByName(again.dropDuplicates(stored)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
