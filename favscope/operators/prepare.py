@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from favscope.functions.tags import count_tags
 from favscope.functions.timestamps import DEFAULT_EPOCH, hours_since, parse_dump_time
 from favscope.operators.ordered import DEFAULT_MAX_ROWS, fill_backward, fill_forward
+from favscope.operators.selection import values_at
 
 MEASURES = ("age", "fav_count", "tag_count", "up_score", "down_score", "comment_count")
 COUNTERS = ("fav_count", "up_score", "down_score", "comment_count")
@@ -67,6 +68,23 @@ def scaler_statistics(measures: DataFrame, names=MEASURES) -> DataFrame:
         .select("measure", F.col("n").cast("long"), F.col("median").cast("double"), F.col("stddev").cast("double"))
 
 
+def bounded_scaler_statistics(measures: DataFrame, names=MEASURES) -> DataFrame:
+    """As :func:`scaler_statistics`, with exact medians in bounded memory.
+
+    ``median`` keeps every distinct value in one task. Here the values in the middle are narrowed down instead,
+    in a few passes over a stored copy of the measures.
+    """
+    stored = measures.select(*names).checkpoint()
+    wide = stored.agg(*[f(m).alias(f"{m}__{part}") for m in names for part, f in (("n", F.count), ("stddev", F.stddev_samp))]).first()
+    rows = []
+    for m in names:
+        n = wide[f"{m}__n"]
+        middle = values_at(stored, m, [(n - 1) // 2, n // 2]) if n else {}
+        median = (middle[(n - 1) // 2] + middle[n // 2]) / 2 if n else None
+        rows.append((m, n, None if median is None else float(median), wide[f"{m}__stddev"]))
+    return measures.sparkSession.createDataFrame(rows, "measure string, n long, median double, stddev double")
+
+
 def approx_scaler_statistics(measures: DataFrame, names=COUNTERS, accuracy: int = 10_000) -> DataFrame:
     """As :func:`scaler_statistics` with a bounded-memory approximate median.
 
@@ -107,14 +125,15 @@ def fill_scaled_age(prepared: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> Da
 
 
 def prepare(live_posts: DataFrame, stats: dict | None = None, epoch: dt.datetime = DEFAULT_EPOCH,
-            max_rows: int = DEFAULT_MAX_ROWS):
+            max_rows: int = DEFAULT_MAX_ROWS, large: bool = False):
     """Live posts to standardised measures. Returns ``(prepared, stats_table)``.
 
-    With ``stats`` given (from a saved model) nothing is refitted.
+    With ``stats`` given (from a saved model) nothing is refitted. Medians are exact either way; ``large`` finds
+    them in bounded memory.
     """
     measures = raw_measures(live_posts, epoch, max_rows)
     table = None
     if stats is None:
-        table = scaler_statistics(measures)
+        table = bounded_scaler_statistics(measures) if large else scaler_statistics(measures)
         stats = stats_dict(table)
     return standardize(measures, stats), (table, stats)

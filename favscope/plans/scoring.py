@@ -19,6 +19,8 @@ from favscope.operators.ordered import DEFAULT_MAX_ROWS
 from favscope.session import checkpoint_root, ensure_checkpoint_dir, qualified_path
 from favscope.sources import dumps, model_store
 
+#: From so many live posts on, medians are found in bounded memory.
+LARGE_DUMP = 20_000_000
 POST_INPUT_COLUMNS = ["id", "uploader_id", "created_at", "rating", "tag_string", "fav_count", "up_score",
                       "down_score", "comment_count", "file_ext"]
 
@@ -41,7 +43,9 @@ def build_features(live_posts: DataFrame, vocab: DataFrame, codes: dict, stats:
         # keep them for the duration of the build instead of reducing the dump
         # to current rows again for every pass.
         live_posts = live_posts.persist(StorageLevel.MEMORY_AND_DISK)
-    prepared, (table, stats) = prep.prepare(live_posts, stats, max_rows=max_rows)
+    # Counting fills the kept copy, which every later pass reads.
+    large = stats is None and persist and live_posts.count() > LARGE_DUMP
+    prepared, (table, stats) = prep.prepare(live_posts, stats, max_rows=max_rows, large=large)
     prepared = prep.fill_scaled_age(prepared, max_rows)
     slots = feat.post_tag_ids(live_posts, vocab, k)
     features = feat.feature_table(prepared, slots, codes)

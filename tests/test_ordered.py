@@ -1,9 +1,12 @@
 """Chunked ordered scans agree with a single in-memory pass, whatever the chunk size."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from favscope.operators import prepare, selection
 from favscope.operators.ordered import ema_scan, fill_backward, fill_forward, positions, segmented_ema, smoothed_series
 
 
@@ -112,3 +115,20 @@ def test_smoothed_series_across_small_arrow_batches(spark, max_rows):
                 assert got[i][1] is None or np.isnan(got[i][1])
             else:
                 assert got[i][1] == pytest.approx(s / (1 - 0.9 ** t), rel=1e-9)
+
+
+@pytest.mark.parametrize("counted", [20_000, 5])
+def test_values_at_ranks_are_exact(spark, counted):
+    rng = random.Random(1)
+    values = [rng.gauss(0, 1) ** 3 for _ in range(4000)] + [0.25] * 3000 + [None] * 50
+    rows = spark.createDataFrame([(v,) for v in values], "x double").repartition(5).persist()
+    ordered = sorted(v for v in values if v is not None)
+    ranks = [0, 1, 17, 3499, 3500, 5000, len(ordered) - 1]
+    assert selection.values_at(rows, "x", ranks, counted) == {k: ordered[k] for k in ranks}
+
+
+def test_bounded_medians_equal_exact_ones(spark):
+    measures = spark.range(5001).selectExpr("id * id * 1.0D as a", "if(id < 4, id, null) * 1.0D as b", "cast(null as double) as c")
+    names = ("a", "b", "c")
+    got, want = (sorted(map(tuple, f(measures, names).collect())) for f in (prepare.bounded_scaler_statistics, prepare.scaler_statistics))
+    assert got == [pytest.approx(row) for row in want]
