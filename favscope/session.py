@@ -63,6 +63,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return name.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(name).toString()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results that the caller wrote itself and no longer reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at ``spark.checkpoint.dir`` so ``checkpoint()`` can cut lineage."""
     root = checkpoint_root(spark)
