@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from favscope.llm.bitmaps import in_bitmap, member_bits
 from favscope.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
 from favscope.operators.joins import broadcast_if_small
-from favscope.session import checkpoint_root
+from favscope.session import checkpoint_root, remove_folder
 
 SHORTEST, LONGEST = 2, 5
 MIN_COUNT = 100
@@ -132,6 +132,8 @@ def count_longer(occurrences: DataFrame, min_count: int) -> DataFrame:
         for batch in batches:
             for _, left, right, _ in _adjacent(batch):
                 _, first, n = np.unique(_pair(left, right), return_index=True, return_counts=True)
+                order = np.argsort(left[first])  # equal neighbours take little room in the shuffle
+                first, n = first[order], n[order]
                 yield pa.record_batch({"left": left[first], "right": right[first], "a": n})
 
     def name(batches):
@@ -199,6 +201,7 @@ def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", m
         levels.append(_spelled(count_longer(occurrences, min_count), levels[-1]).checkpoint())
         if size < LONGEST:
             occurrences = stored(extend(occurrences, levels[-1]), size)
+        remove_folder(spark, f"{folder}/{size - 1}")
     found = reduce(DataFrame.union, levels[2:], levels[1])
     within = F.explode(F.array(F.struct(F.col("left").alias("id"), "a"), F.struct(F.col("right").alias("id"), "a"))).alias("part")
     covered = found.select(within).select("part.*").distinct()
