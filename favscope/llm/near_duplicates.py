@@ -12,10 +12,9 @@ Two documents at similarity 0.8 share one of 32 bands with probability
 
 Groups of copies never turn into all their pairs. Documents with equal sets are
 one class. Every class is first compared with a single centre, the most central class
-that it shares a band with, and then with a pivot from another component. What is still in
-different components after that is compared in pairs where few classes share a band, and by its
-rarest shingles where many do (:mod:`favscope.llm.rare_shingles`), so the rounds save work and
-lose no link.
+that it shares a band with. What is still in different components after that is compared in
+pairs where few classes share a band, and by its rarest shingles where many do
+(:mod:`favscope.llm.rare_shingles`), so the first step saves work and loses no link.
 
 Texts are lower-cased for A-Z, and words are runs of anything but blanks. Null,
 empty and blank texts have an empty set and are linked with nothing. A row
@@ -42,7 +41,6 @@ MANTISSA_BITS = 10
 THRESHOLD = 0.8
 #: Buckets of more classes than this are settled by rare shingles.
 PAIRED_CLASSES = 16
-PIVOT_ROUNDS = 1
 BUCKET = ["band", "key"]
 
 
@@ -167,14 +165,6 @@ def _mixed(bands: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(mixed, BUCKET).checkpoint()
 
 
-def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """Each class with one pivot of another component. Every bucket has a pivot, and the one met most often is taken."""
-    pivots = rows.groupBy(*BUCKET).agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-    met = rows.join(pivots, BUCKET).where("component != pivot.component").groupBy(
-        F.col("node").alias("b"), F.col("pivot.node").alias("a")).count()
-    return met.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-
-
 def _open_pairs(rows: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs of classes that share a bucket but are in different components."""
     few = pairs_across(rows.where(F.col("size") <= PAIRED_CLASSES).drop("size"), BUCKET)
@@ -203,11 +193,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         return _verified(_likely(pairs, nodes, threshold), texts, threshold)
 
     groups = _merged(nodes.select("node", F.col("node").alias("component")), links(central_pairs(shared, BUCKET)))
-    rows_left = _mixed(shared, groups)
-    for turn in range(PIVOT_ROUNDS):
-        groups = _merged(groups, links(_pivot_pairs(rows_left, turn)))
-        rows_left = _mixed(rows_left, groups)
-    groups = _merged(groups, links(_open_pairs(rows_left, groups, texts, threshold)))
+    groups = _merged(groups, links(_open_pairs(_mixed(shared, groups), groups, texts, threshold)))
     named = classes.join(groups, "node", "left").select(*same, F.col("component").alias("component_id"))
     linked = rows.where("n_shingles > 0").join(named, same).select("doc_id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

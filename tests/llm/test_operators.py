@@ -1,6 +1,5 @@
 """Every text operator against a brute-force version on small made-up documents, odd rows included."""
 
-import hashlib
 import random
 import re
 import zlib
