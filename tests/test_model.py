@@ -1,5 +1,7 @@
 """The regressor's arithmetic: sizes, gradients, the update and weight tables."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -80,3 +82,14 @@ def test_padding_counts_in_tag_sum():
     emb = mdl.unflatten(w, SMALL)["tag_embedding"]
     want = (emb[0] + emb[15] + emb[0] + emb[15]) * SMALL.slots / np.sqrt(4 * SMALL.slots)
     assert np.allclose(cache["x"][0, :SMALL.width], want)
+
+
+def test_scoring_needs_little_memory():
+    """No table of posts by embedding buckets, which for these posts would take 128 MB."""
+    spec = mdl.ModelSpec()
+    weights, batch = mdl.init_weights(spec), _batch(spec, 4096)
+    tracemalloc.start()
+    mdl.forward(weights, batch, spec)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64e6

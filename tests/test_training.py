@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 
 import numpy as np
 import pytest
@@ -80,6 +81,21 @@ def test_quantile_fit_minimises_the_pinball_loss(spark, fitted):
     assert all(loss(x @ (fit + rng.normal(size=len(fit)) * 0.01 * np.abs(fit))) > loss(x @ fit) - 1e-4 for _ in range(20))
 
 
+@pytest.mark.parametrize("fit", [
+    lambda feats, weights: readout.solve_readout(feats, weights, SPEC, "pinball", 0.9),
+])
+def test_fits_of_many_steps_read_the_posts_once(spark, fitted, tmp_path, fit):
+    feats, weights, _ = fitted
+
+    def note(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    fit(feats.select(*readout.COLUMNS).coalesce(1).mapInPandas(note, feats.select(*readout.COLUMNS).schema), weights)
+    # Once to count them and once for the fit.
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_ridge_is_chosen_on_posts_left_out():
     rng = np.random.default_rng(1)
     x = np.c_[rng.normal(size=(120, 60)), np.ones(120)]
