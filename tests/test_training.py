@@ -83,6 +83,7 @@ def test_quantile_fit_minimises_the_pinball_loss(spark, fitted):
 
 @pytest.mark.parametrize("fit", [
     lambda feats, weights: readout.solve_readout(feats, weights, SPEC, "pinball", 0.9),
+    lambda feats, weights: readout.fit_gaussian(feats, weights, SPEC),
 ])
 def test_fits_of_many_steps_read_the_posts_once(spark, fitted, tmp_path, fit):
     feats, weights, _ = fitted
