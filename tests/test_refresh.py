@@ -1,5 +1,6 @@
 """The scheduled refresh: its link lists the written selection in order, and a rerun repeats it."""
 
+import datetime as dt
 import os
 import tempfile
 import urllib.parse
@@ -118,3 +119,13 @@ def test_dumps_merge_in_any_order(spark):
         backward = merge.upsert(backward, day)
     assert forward.count() == posts.select("id").distinct().count()
     assert forward.exceptAll(backward).count() == 0 and backward.exceptAll(forward).count() == 0
+
+
+def test_very_long_pools_are_checked(spark):
+    """One sound list of 200,000 members, and one that ends in an empty item."""
+    members = ",".join(map(str, range(200_000)))
+    day = dt.date(2026, 12, 1)
+    pools = spark.createDataFrame([(1, "{" + members + "}", day), (2, "{" + members + ",}", day)], "id long, post_ids string, dump_date date")
+    posts = spark.range(200_000).withColumn("dump_date", F.lit(day))
+    got = {r.rule: r.violations for r in validation.validate_pools(pools, posts).collect()}
+    assert got == {"null_list": 0, "empty_list": 0, "bad_format": 1, "repeated_member": 0, "missing_post": 0}
