@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,17 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_bunches_hold_whole_anchors():
+    """Anchors of 1 to 40 segments, ten bytes each, in batches that cut anchors anywhere."""
+    anchors = np.repeat(np.arange(60), np.arange(60) % 40 + 1)
+    table = pa.table({"anchor": anchors, "bytes": pa.array([b"0123456789"] * len(anchors), pa.binary())})
+    bunches = list(repeated_text._bunches(iter(table.to_batches(max_chunksize=7)), 500))
+    assert pa.concat_tables(bunches).equals(table) and len(bunches) > 5
+    assert all(b.num_rows * 10 < 500 + 70 + 400 for b in bunches)
+    found = [set(b["anchor"].to_pylist()) for b in bunches]
+    assert sum(map(len, found)) == 60
+
+
 def test_repeated_text(documents, rows, empty):
     seen, want = set(), {}
     for k, text in rows:
@@ -91,6 +103,8 @@ def test_merged_transforms_find_repeats(monkeypatch, shard_bytes):
 
 def test_hot_anchors_give_the_same(monkeypatch, documents):
     want = {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(documents).collect()}
+    monkeypatch.setattr(repeated_text, "BUNCH_BYTES", 1)
+    assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(documents).collect()} == want
     monkeypatch.setattr(repeated_text, "HOT_SEGMENTS", 1)
     assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(documents).collect()} == want
 
