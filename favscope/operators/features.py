@@ -74,7 +74,9 @@ def recount_tag_usage(live_posts: DataFrame, dump_tags: DataFrame) -> DataFrame:
     """Each dump tag's stale ``post_count`` beside the number of live posts that carry it."""
     names = dump_tags.select("name", F.col("post_count").alias("dump_count"))
     small = broadcast_if_small(names.select(F.col("name").alias("token")))
-    pairs = tokens(live_posts).select("id", "token").join(small, on="token", how="left_semi").distinct()
+    # A post is one row, so its repeated tokens are dropped within the row, before anything is shuffled or kept.
+    pairs = live_posts.select(F.explode(F.array_distinct(tokenize(F.col("tag_string")))).alias("token")).join(
+        small, on="token", how="left_semi")
     counts = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("live_count")).withColumnRenamed("token", "name")
     return names.join(counts, on="name", how="left").select(
         "name", F.col("dump_count").cast("long"), F.coalesce(F.col("live_count"), F.lit(0)).cast("long").alias("live_count"))
