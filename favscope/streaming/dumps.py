@@ -10,20 +10,16 @@ in all files that are there and stops.
   its snapshot.
 * :func:`upsert_posts` keeps a stored table with one row per post id.
 * :func:`score_new_posts` scores new or changed live rows with a committed
-  model. What was scored last is kept as state per post, so a batch costs no
-  more after a year than on the first day.
+  model. A narrow stored table tells what each post's newest row was, and every
+  batch is joined with it once.
 
 Rows of one post are ranked as in :mod:`favscope.sources.dumps`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from favscope.functions.timestamps import sortable_dump_time
 from favscope.sources.dumps import ORDER_COLUMNS, live, one_row_per_post
@@ -33,8 +29,6 @@ UPSERT_COLUMNS = ("id", "updated_at", "tag_string", "fav_count", "is_deleted", "
 #: After so many batches their rows are merged into the stored table.
 MERGE_EVERY = 8
 CONTENT = ("created_at", "rating", "tag_string", "fav_count", "up_score", "down_score", "comment_count", "is_deleted", "file_ext")
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -117,56 +111,61 @@ def stored_posts(spark: SparkSession, out_root: str) -> DataFrame:
     return one_row_per_post(rows, newest_dump_first=True)
 
 
-class ChangedPosts(StatefulProcessor):
-    """Lets a post's newest row pass if its content differs from what passed last. Older rows that arrive late change nothing."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "place string, content long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        newest = pd.concat([part.sort_values("place").tail(1) for part in rows]).sort_values("place").tail(1)
-        place, content = newest["place"].iloc[0], int(newest["content"].iloc[0])
-        last = self.last.get() if self.last.exists() else None
-        if last is None or place > last[0]:
-            self.last.update((place, content))
-            if last is None or content != last[1]:
-                yield newest
-
-    def close(self) -> None:
-        pass
-
-
-def changed_posts(rows: DataFrame) -> DataFrame:
-    """The streamed rows that are new or changed for their post, ``content`` fingerprint included."""
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Each post's newest row, with its ``place`` among the post's rows and a fingerprint of its ``content``."""
     # Text that sorts as the rows of a post rank: dump date, then update time (null lowest), then favourites.
     place = F.concat_ws("|", F.date_format("dump_date", "yyyy-MM-dd"),
                         F.coalesce(F.date_format(sortable_dump_time(F.col("updated_at")), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")),
                         F.lpad(F.greatest(F.coalesce("fav_count", F.lit(0)), F.lit(0)).cast("string"), 19, "0"))
     named = rows.select("id", "uploader_id", "updated_at", "dump_date", *CONTENT, place.alias("place"), F.xxhash64(*CONTENT).alias("content"))
-    return named.groupBy("id").transformWithStateInPandas(ChangedPosts(), named.schema, "Append", "None")
+    newest_first = Window.partitionBy("id").orderBy(F.desc("place"), "content")
+    return named.withColumn("_rn", F.row_number().over(newest_first)).where("_rn = 1").drop("_rn")
+
+
+def last_seen(spark: SparkSession, out_root: str, before: int) -> DataFrame:
+    """``id, last_place, last_content`` of every post's newest row in the batches before one."""
+    merged = [number for number in committed_parts(spark, f"{out_root}/seen-merged", "upto=") if number < before]
+    upto = max(merged, default=-1)
+    rows = spark.read.parquet(f"{out_root}/seen").where((F.col("batch") > upto) & (F.col("batch") < before)).select("id", "place", "content", "batch")
+    if merged:
+        rows = rows.unionByName(spark.read.parquet(f"{out_root}/seen-merged/upto={upto:010d}"))
+    # Of rows with the same place the one that came first counts.
+    last = rows.groupBy("id").agg(F.max(F.struct("place", (-F.col("batch")).alias("age"), "content")).alias("last"))
+    return last.select("id", F.col("last.place").alias("last_place"), F.col("last.content").alias("last_content"), (-F.col("last.age")).alias("batch"))
+
+
+def changed_posts(newest: DataFrame, seen: DataFrame) -> DataFrame:
+    """The newest rows that are new or changed for their post. Older rows that arrive late change nothing."""
+    changed = (F.col("place") > F.col("last_place")) & (F.col("content") != F.col("last_content"))
+    return newest.join(seen, "id", "left").where(F.col("last_place").isNull() | changed).select(*newest.columns)
 
 
 def score_new_posts(spark: SparkSession, posts_path: str, out_root: str, weights, spec, vocab: DataFrame,
-                    codes: dict, stats: dict, max_files_per_trigger: int | None = None) -> DataFrame:
+                    codes: dict, stats: dict, max_files_per_trigger: int | None = None,
+                    merge_every: int = MERGE_EVERY) -> DataFrame:
     """Append scores of new or changed live rows, using a committed model's weights and inputs.
 
     Rows are prepared with the model's vocabulary, codes and scaler; a creation time missing in the
     batch is filled from the batch's next post. Returns ``id, dump_date, fav_score`` of all scores so far.
+
+    Place and fingerprint of each post's newest row are stored with every batch, and merged every ``merge_every``
+    batches, so that the next batches know what changed.
     """
     from favscope.operators import training
     from favscope.plans.scoring import build_features
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        rows = live(batch).persist()
+        newest = newest_rows(batch).persist()
+        newest.select("id", "place", "content").write.mode("overwrite").parquet(f"{out_root}/seen/batch={batch_id:010d}")
+        rows = live(changed_posts(newest, last_seen(spark, out_root, batch_id))).persist()
         features, _, _ = build_features(rows, vocab, codes, stats, persist=False)
         scores = training.predict(features, weights, spec).join(rows.select("id", "dump_date"), "id")
         scores.write.mode("overwrite").parquet(f"{out_root}/scores/batch={batch_id:010d}")
         rows.unpersist()
+        newest.unpersist()
+        if (batch_id + 1) % merge_every == 0 and batch_id not in committed_parts(spark, f"{out_root}/seen-merged", "upto="):
+            seen = last_seen(spark, out_root, batch_id + 1).select("id", F.col("last_place").alias("place"), F.col("last_content").alias("content"), "batch")
+            commit_table(seen, f"{out_root}/seen-merged/upto={batch_id:010d}")
 
-    store = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)  # the only store that keeps values of a processor's own
-    try:
-        _run(changed_posts(dump_stream(spark, posts_path, max_files_per_trigger)), score, f"{out_root}/_checkpoint")
-    finally:
-        spark.conf.set(STATE_STORE, store)
+    _run(dump_stream(spark, posts_path, max_files_per_trigger), score, f"{out_root}/_checkpoint")
     return spark.read.parquet(f"{out_root}/scores").select("id", "dump_date", "fav_score")

@@ -76,3 +76,23 @@ def test_only_new_and_changed_posts_are_scored(spark, monkeypatch):
         rows.coalesce(1).write.mode("append").parquet(landing)
         total += new
         assert streams.score_new_posts(spark, landing, out, None, None, None, {}, {}).count() == total, day
+
+
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_changes_are_found_across_stored_batches(spark, monkeypatch, merge_every):
+    """Posts made up for the test: changes, repeats and late rows over five batches, with and without merging; no Python runs per post."""
+    monkeypatch.setattr(scoring, "build_features", lambda rows, *args, **kwargs: (rows, None, None))
+    monkeypatch.setattr(training, "predict", lambda rows, *args: rows.select("id", F.col("fav_count").cast("double").alias("fav_score")))
+    landing, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    schema = ("id long, uploader_id long, created_at string, updated_at string, rating string, tag_string string, fav_count long, up_score long, "
+              "down_score long, comment_count long, is_deleted string, file_ext string, dump_date string")
+    # Per batch: id, dump day and favourites.
+    batches = [[(1, 5, 10), (2, 5, 20), (1, 4, 9)], [(1, 6, 10), (2, 6, 21)], [(1, 3, 7), (3, 6, 30)], [(2, 7, 21), (1, 7, 11)], [(1, 8, 11), (3, 7, 31)]]
+    for rows in batches:
+        made_up = [(k, 1, "2020-01-01 00:00:00", None, "s", "a b", favs, 0, 0, 0, "f", "png", f"2026-01-0{day}") for k, day, favs in rows]
+        spark.createDataFrame(made_up, schema).withColumn("dump_date", F.to_date("dump_date")).coalesce(1).write.mode("append").parquet(landing)
+        got = streams.score_new_posts(spark, landing, out, None, None, None, {}, {}, merge_every=merge_every)
+    want = [(1, "2026-01-05", 10), (1, "2026-01-07", 11), (2, "2026-01-05", 20), (2, "2026-01-06", 21), (3, "2026-01-06", 30), (3, "2026-01-07", 31)]
+    assert sorted((r.id, str(r.dump_date), r.fav_score) for r in got.collect()) == want
+    plan = streams.changed_posts(streams.newest_rows(spark.read.parquet(landing)), streams.last_seen(spark, out, 9))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
