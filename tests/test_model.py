@@ -93,3 +93,11 @@ def test_scoring_needs_little_memory():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 64e6
+
+
+def test_posts_of_one_age_share_its_time_features(monkeypatch):
+    weights, batch, sizes, sine = mdl.init_weights(SMALL), _batch(SMALL, 50), [], np.sin
+    batch.age[:] = 0.5
+    monkeypatch.setattr(np, "sin", lambda values: sizes.append(len(values)) or sine(values))
+    mdl.forward(weights, batch, SMALL)
+    assert sizes == [1]
