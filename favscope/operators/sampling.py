@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from favscope.operators.ordered import DEFAULT_MAX_ROWS, positions
+from favscope.operators.selection import values_at
 
 DEFAULT_BATCH = 4096
 
@@ -43,10 +44,13 @@ def assign_batches(df: DataFrame, batch_size: int = DEFAULT_BATCH, seed: int = 0
     return ranked.withColumn("batch", F.floor((F.col("_rank") - 1) / F.lit(batch_size)).cast("int")).drop("_rank")
 
 
-def with_heldout(df: DataFrame, fraction: float = 0.1, seed: int = 0, max_rows: int = DEFAULT_MAX_ROWS,
-                 out_col: str = "_held") -> DataFrame:
-    """Mark exactly ``round(fraction * N)`` rows as held out: the first ones of a seeded permutation."""
-    n = df.count()
-    cut = int(round(fraction * n))
-    ranked = shuffle_positions(df, seed, max_rows, out_col="_hpos")
-    return ranked.withColumn(out_col, F.col("_hpos") <= F.lit(cut)).drop("_hpos")
+def with_heldout(df: DataFrame, fraction: float = 0.1, seed: int = 0, out_col: str = "_held") -> DataFrame:
+    """Mark ``round(fraction * N)`` rows as held out: those with the smallest hashes of their ids.
+
+    Only the largest of these hashes is looked up. Nothing is sorted, so the result can be read many times.
+    """
+    held = int(round(fraction * df.count()))
+    if not held:
+        return df.withColumn(out_col, F.lit(False))
+    last = values_at(df.select(seeded_hash(seed).alias("_h")), "_h", [held - 1])[held - 1]
+    return df.withColumn(out_col, seeded_hash(seed) <= F.lit(last))

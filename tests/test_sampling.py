@@ -36,3 +36,12 @@ def test_heldout_size_is_exact(spark):
     df = spark.range(1, 2856).select(F.col("id"))
     held = with_heldout(df, 0.1, seed=0).where(F.col("_held")).count()
     assert held == round(0.1 * 2855)
+
+
+def test_heldout_rows_come_first_in_the_permutation_without_sorting(spark):
+    df = spark.range(1, 60_001).select(F.col("id"))
+    marked = with_heldout(df, 0.1, seed=3)
+    assert "Window" not in marked._jdf.queryExecution().toString()
+    first = shuffle_positions(df, seed=3).where("position <= 6000").select("id")
+    held = marked.where("_held").select("id")
+    assert held.count() == 6000 and held.exceptAll(first).count() == 0
