@@ -40,6 +40,7 @@ NEWTON_STEPS = 4
 #: Bounds of the logarithm of a variance, so that no spread becomes zero or infinite.
 LOG_VARIANCE = (-18.0, 18.0)
 COLUMNS = ("id", "age", "rating", "fav_count", "id_tag")
+SUMS = "part long, sums binary"
 
 
 def before_last_hidden(weights: np.ndarray, batch: mdl.Batch, spec: mdl.ModelSpec) -> np.ndarray:
@@ -64,7 +65,8 @@ class HiddenPosts:
     """All posts as they enter the last hidden layer, dealt to parts.
 
     A post's part, and so its fold, depends on its id and the seed alone, and posts are in id order, so sums over
-    them do not depend on how the features were partitioned. ``with`` keeps the posts on the executors' disks.
+    them do not depend on how the features were partitioned. ``with`` keeps the posts on the executors' disks. Without
+    it they are added up as they leave the network, by the same Python worker.
     """
 
     def __init__(self, features: DataFrame, weights: np.ndarray, spec: mdl.ModelSpec, seed: int = 0):
@@ -79,21 +81,22 @@ class HiddenPosts:
                     entering = before_last_hidden(known.value, mdl.batch_from_pandas(some, spec), spec)
                     yield pd.DataFrame({"part": some["part"], "target": some["fav_count"], "entering": [row.tobytes() for row in entering]})
 
+        self.enter, self.kept = enter, None
         part = F.pmod(seeded_hash(seed), F.lit(self.parts)).alias("part")
         # A given number of partitions keeps adaptive execution from putting all parts of a small table into one task.
-        self.rows = features.select(*COLUMNS, part).repartition(self.parts, "part").sortWithinPartitions("part", "id").mapInPandas(
-            enter, "part long, target double, entering binary")
+        self.posts = features.select(*COLUMNS, part).repartition(self.parts, "part").sortWithinPartitions("part", "id")
 
     def __enter__(self) -> HiddenPosts:
-        self.rows = self.rows.persist(StorageLevel.DISK_ONLY)
+        self.kept = self.posts.mapInPandas(self.enter, "part long, target double, entering binary").persist(StorageLevel.DISK_ONLY)
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
+        self.kept.unpersist()
+        self.kept = None
 
-    def summed(self, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
-        """``terms(last hidden layer, targets)`` summed over all posts of each fold."""
-        known, spec, parts = self.known, self.spec, self.parts
+    def part_sums(self, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        """``part, sums``: ``terms(last hidden layer, targets)`` summed over the posts of each part."""
+        known, spec, enter = self.known, self.spec, self.enter
 
         def add_posts(batches):
             sums: dict[int, np.ndarray] = {}
@@ -105,15 +108,21 @@ class HiddenPosts:
                         sums[part] = sums.get(part, 0.0) + terms(last_hidden(known.value, entering, spec), some["target"].to_numpy())
             yield pd.DataFrame({"part": list(sums), "sums": [total.tobytes() for total in sums.values()]})
 
+        if self.kept:
+            return self.kept.mapInPandas(add_posts, SUMS)
+        return self.posts.mapInPandas(lambda batches: add_posts(enter(batches)), SUMS)
+
+    def summed(self, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
+        """``terms(last hidden layer, targets)`` summed over all posts of each fold."""
         def add_parts(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values("part")
             total = np.sum([np.frombuffer(s) for s in pdf["sums"]], axis=0)
             return pd.DataFrame({"part": pdf["parent"].iloc[:1], "sums": [total.tobytes()]})
 
-        rows = self.rows.mapInPandas(add_posts, "part long, sums binary")
+        rows, parts = self.part_sums(terms), self.parts
         while parts > FOLDS:
             parent = F.floor(F.col("part") / (FOLDS * FAN_IN)) * FOLDS + F.col("part") % FOLDS
-            rows = rows.withColumn("parent", parent).groupBy("parent").applyInPandas(add_parts, "part long, sums binary")
+            rows = rows.withColumn("parent", parent).groupBy("parent").applyInPandas(add_parts, SUMS)
             parts = FOLDS * -(-parts // (FOLDS * FAN_IN))
         out: dict[int, np.ndarray] = {}
         for number, sums in sorted(rows.collect()):

@@ -115,6 +115,12 @@ def test_sums_in_a_tree_equal_one_sum(spark, fitted, monkeypatch):
     assert np.allclose(sum(flat.values()), sum(tree.values())) and len(tree) == len(flat) == 5
 
 
+def test_one_pass_needs_one_python_worker_per_task(spark, fitted):
+    feats, weights, _ = fitted
+    plan = readout.HiddenPosts(feats, weights, SPEC).part_sums(readout.Moments.terms)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+
+
 def test_crossfit_never_sees_a_posts_own_target(spark, fitted):
     feats, _, _ = fitted
     first = readout.crossfit(feats, SPEC, seed=1).toPandas().set_index("id")
