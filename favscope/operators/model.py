@@ -104,6 +104,8 @@ def init_weights(spec: ModelSpec, seed: int = 42) -> np.ndarray:
 
 #: Posts that go through the network together: few enough for intermediate results to stay in a processor's cache.
 ROWS_AT_ONCE = 512
+#: From so many vectors on a run is summed up as a matrix product, together with so many others.
+LONG_RUN, LONG_RUNS_AT_ONCE = 64, 256
 
 
 @dataclass
@@ -114,7 +116,7 @@ class Batch:
     rating: np.ndarray       # (n,) int codes
     age: np.ndarray          # (n,) scaled age
     target: np.ndarray | None = None
-    counts: np.ndarray | None = field(default=None, repr=False)
+    carriers: Carriers | None = field(default=None, repr=False)
 
     def __len__(self):
         return len(self.rating)
@@ -122,17 +124,50 @@ class Batch:
     def parts(self) -> Iterator[Batch]:
         """The batch in pieces of ``ROWS_AT_ONCE`` posts."""
         for start in range(0, len(self), ROWS_AT_ONCE):
-            yield Batch(*[None if x is None else x[start:start + ROWS_AT_ONCE]
-                          for x in (self.slots, self.rating, self.age, self.target, self.counts)])
+            yield Batch(*[None if x is None else x[start:start + ROWS_AT_ONCE] for x in (self.slots, self.rating, self.age, self.target)])
+
+
+def _sums_of_runs(vectors: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sums of ``vectors[order]`` over the runs that begin at the ascending positions ``first``.
+
+    Long runs are summed up as a matrix product. Short ones are added up side by side, one vector of each at a time.
+    """
+    length = np.diff(np.append(first, len(order)))
+    by_length = np.argsort(-length, kind="stable")
+    length, first = length[by_length], first[by_length]
+    sums = np.zeros((len(first), vectors.shape[1]), vectors.dtype)
+    n_long = int(np.searchsorted(-length, -LONG_RUN))
+    for start in range(0, n_long, LONG_RUNS_AT_ONCE):
+        runs = range(start, min(start + LONG_RUNS_AT_ONCE, n_long))
+        times = np.stack([np.bincount(order[first[k]:first[k] + length[k]], minlength=len(vectors)) for k in runs])
+        sums[start:start + len(runs)] = times.astype(vectors.dtype) @ vectors
+    for k in range(int(length[n_long]) if n_long < len(length) else 0):
+        some = slice(n_long, int(np.searchsorted(-length, -k)))
+        sums[some] += np.take(vectors, order[first[some] + k], axis=0)
+    out = np.empty_like(sums)
+    out[by_length] = sums
+    return out
 
-    def count_buckets(self, spec: ModelSpec) -> None:
-        """Keep how often each post hits each embedding bucket, ``(n, buckets)``, for the gradient of the tag vectors."""
-        self.counts = np.empty((len(self), spec.buckets), np.uint16)
-        for start in range(0, len(self), ROWS_AT_ONCE):
-            slots = self.slots[start:start + ROWS_AT_ONCE]
-            cells = np.arange(len(slots))[:, None] * spec.buckets + buckets_np(slots, spec.buckets, spec.rounds).reshape(len(slots), -1)
-            self.counts[start:start + ROWS_AT_ONCE] = np.bincount(
-                cells.reshape(-1), minlength=len(slots) * spec.buckets).reshape(len(slots), spec.buckets)
+
+class Carriers:
+    """The posts of a batch by tag and the tags by embedding bucket, for the gradient of the embedding."""
+
+    def __init__(self, slots: np.ndarray, spec: ModelSpec):
+        self.padding = (slots == 0).sum(axis=1)
+        post, slot = np.nonzero(slots)
+        tags = slots[post, slot]
+        order = np.argsort(tags, kind="stable")
+        values, self.first = np.unique(tags[order], return_index=True)
+        self.post = post[order]
+        buckets = buckets_np(np.append(values, 0), spec.buckets, spec.rounds).reshape(-1)
+        order = np.argsort(buckets, kind="stable")
+        self.tag = order // spec.rounds
+        self.buckets, self.first_tag = np.unique(buckets[order], return_index=True)
+
+    def add(self, gradient: np.ndarray, vectors: np.ndarray) -> None:
+        """Add each post's vector to the rows of all buckets that its slots hit, as often as they do."""
+        by_tag = np.concatenate([_sums_of_runs(vectors, self.post, self.first), (self.padding.astype(vectors.dtype) @ vectors)[None]])
+        gradient[self.buckets] += _sums_of_runs(by_tag, self.tag, self.first_tag)
 
 
 def tag_sums(embedding: np.ndarray, slots: np.ndarray, spec: ModelSpec) -> np.ndarray:
@@ -142,12 +177,12 @@ def tag_sums(embedding: np.ndarray, slots: np.ndarray, spec: ModelSpec) -> np.nd
     """
     values, number = np.unique(np.append(slots, 0), return_inverse=True)
     padding, number, buckets = number[-1], number[:-1].reshape(slots.shape), buckets_np(values, spec.buckets, spec.rounds)
-    vectors = sum(embedding[buckets[:, k]] for k in range(spec.rounds))
+    vectors = sum(np.take(embedding, buckets[:, k], axis=0) for k in range(spec.rounds))
     used = ((slots != 0) * np.arange(1, slots.shape[1] + 1)).max(axis=1, initial=0)
     order = np.argsort(-used, kind="stable")
     summed = (slots.shape[1] - used[order])[:, None].astype(embedding.dtype) * vectors[padding]
     for k, some in enumerate(np.searchsorted(-used[order], -np.arange(slots.shape[1]))):
-        summed[:some] += vectors[number[order[:some], k]]
+        summed[:some] += np.take(vectors, number[order[:some], k], axis=0)
     out = np.empty_like(summed)
     out[order] = summed * embedding.dtype.type(1.0 / math.sqrt(spec.rounds * spec.slots))
     return out
@@ -229,7 +264,7 @@ def forward(flat: np.ndarray, batch: Batch, spec: ModelSpec, keep: bool = False,
     z = tag_sums(p["tag_embedding"], batch.slots, spec) if tag_sum is None else tag_sum
     ages, number = np.unique(batch.age.astype(flat.dtype, copy=False), return_inverse=True)
     pre_t = ages[:, None] * p["time_kernel"][0][None, :] + p["time_bias"][None, :]
-    x = np.concatenate([z, np.sin(pre_t)[number], p["rating_embedding"][batch.rating]], axis=1)
+    x = np.concatenate([z, np.take(np.sin(pre_t), number, axis=0), np.take(p["rating_embedding"], batch.rating, axis=0)], axis=1)
     y = x
     cross = []
     for i in range(len(spec.cross_ranks)):
@@ -264,45 +299,44 @@ def forward(flat: np.ndarray, batch: Batch, spec: ModelSpec, keep: bool = False,
     return pred, dict(x=x, pre_t=pre_t[number], cross=cross, layers=layers)
 
 
-def backward(flat: np.ndarray, batch: Batch, spec: ModelSpec, cache: dict, dpred: np.ndarray) -> np.ndarray:
-    """Gradient of ``sum(dpred * pred)`` with respect to the flat weights."""
-    p = unflatten(flat, spec)
-    grad = np.zeros_like(flat)
-    g = unflatten(grad, spec)
+def backward(flat: np.ndarray, batch: Batch, spec: ModelSpec, cache: dict, dpred: np.ndarray, grad: np.ndarray) -> np.ndarray:
+    """Add the gradient of ``sum(dpred * pred)`` with respect to the flat weights to ``grad``, except for the tag embedding.
+
+    Returns the gradient with respect to each post's scaled sum of tag vectors.
+    """
+    p, g = unflatten(flat, spec), unflatten(grad, spec)
     w = spec.width
     dh = dpred[:, None].astype(flat.dtype)
     n_dense = len(spec.hidden) + 1
     for i in reversed(range(n_dense)):
         h_in, a, tanh = cache["layers"][i]
-        da = dh if tanh is None else dh * _gelu_grad(a, tanh)
-        g[f"dense{i}_kernel"][...] = h_in.T @ da
-        g[f"dense{i}_bias"][...] = da.sum(axis=0)
-        dh = da @ p[f"dense{i}_kernel"].T
+        if tanh is not None:
+            dh *= _gelu_grad(a, tanh)
+        g[f"dense{i}_kernel"] += h_in.T @ dh
+        g[f"dense{i}_bias"] += dh.sum(axis=0)
+        dh = dh @ p[f"dense{i}_kernel"].T
     x = cache["x"]
-    dx = dh.copy()
-    dy = dh
+    dx, dy, dv = dh.copy(), dh, np.empty_like(dh)
     for i in reversed(range(len(spec.cross_ranks))):
         y_in, u, v = cache["cross"][i]
-        dv = dy * x
-        dx += dy * v
-        g[f"cross{i}_v_kernel"][...] = u.T @ dv
-        g[f"cross{i}_v_bias"][...] = dv.sum(axis=0)
+        dx += np.multiply(dy, v, out=dv)
+        np.multiply(dy, x, out=dv)
+        g[f"cross{i}_v_kernel"] += u.T @ dv
+        g[f"cross{i}_v_bias"] += dv.sum(axis=0)
         du = dv @ p[f"cross{i}_v_kernel"].T
-        g[f"cross{i}_u_kernel"][...] = y_in.T @ du
-        g[f"cross{i}_u_bias"][...] = du.sum(axis=0)
-        dy = dy + du @ p[f"cross{i}_u_kernel"].T
+        g[f"cross{i}_u_kernel"] += y_in.T @ du
+        g[f"cross{i}_u_bias"] += du.sum(axis=0)
+        dy += np.matmul(du, p[f"cross{i}_u_kernel"].T, out=dv)
     dx += dy
     dz, dt, dr = dx[:, :w], dx[:, w:2 * w], dx[:, 2 * w:]
     dpre = dt * np.cos(cache["pre_t"])
-    g["time_kernel"][0][...] = (dpre * batch.age.astype(flat.dtype, copy=False)[:, None]).sum(axis=0)
-    g["time_bias"][...] = dpre.sum(axis=0)
+    g["time_kernel"][0] += batch.age.astype(flat.dtype, copy=False) @ dpre
+    g["time_bias"] += dpre.sum(axis=0)
     for code in range(spec.ratings):
         mask = batch.rating == code
         if mask.any():
-            g["rating_embedding"][code] = dr[mask].sum(axis=0)
-    scale = 1.0 / math.sqrt(spec.rounds * spec.slots)
-    g["tag_embedding"][...] = (batch.counts.astype(flat.dtype).T @ dz) * scale
-    return grad
+            g["rating_embedding"][code] += dr[mask].sum(axis=0)
+    return dz * flat.dtype.type(1.0 / math.sqrt(spec.rounds * spec.slots))
 
 
 def objective(pred: np.ndarray, target: np.ndarray, kind: str = "l2", q: float = 0.99):
@@ -322,21 +356,24 @@ def objective(pred: np.ndarray, target: np.ndarray, kind: str = "l2", q: float =
 
 
 def loss_and_grad(flat, batch, spec, kind="l2", q=0.99):
-    if batch.counts is None:
-        batch.count_buckets(spec)
-    total, grad = 0.0, np.zeros_like(flat)
+    if batch.carriers is None:
+        batch.carriers = Carriers(batch.slots, spec)
+    total, grad, sums = 0.0, np.zeros_like(flat), []
     for part in batch.parts():
         pred, cache = forward(flat, part, spec, keep=True)
         loss, dpred = objective(pred, part.target, kind, q)
         share = len(part) / len(batch)
         total += share * loss
-        grad += backward(flat, part, spec, cache, share * dpred)
+        sums.append(backward(flat, part, spec, cache, share * dpred, grad))
+    batch.carriers.add(unflatten(grad, spec)["tag_embedding"], np.concatenate(sums))
     return total, grad
 
 
 # --------------------------------------------------------------------------- optimiser
 
 PEAK_LR = 1e-3
+#: Weights that are updated together, for the same reason as ``ROWS_AT_ONCE``.
+WEIGHTS_AT_ONCE = 1 << 14
 
 
 def onecycle_lr(step, total: int, peak: float = PEAK_LR, pct_start=0.3, pct_final=0.85, div=25.0, final_div=1e4):
@@ -380,13 +417,16 @@ def sharpness_aware_update(state: TrainState, batch: Batch, spec: ModelSpec, tot
     loss, slope = loss_and_grad(state.weights.astype(dtype), batch, spec, kind, q)
     climb = radius * slope / (np.linalg.norm(slope) + 1e-12)
     _, slope = loss_and_grad((state.weights + climb).astype(dtype), batch, spec, kind, q)
-    slope = slope.astype(np.float64)
-    step = state.step + 1
-    moment = 0.9 * state.moment + 0.1 * slope
-    scales = 0.999 * state.scales + 0.001 * slope**2
-    size = np.sqrt(scales / (1 - 0.999**step)) + 1e-8
-    weights = state.weights - onecycle_lr(step, total_steps, peak) * moment / (1 - 0.9**step) / size
-    return TrainState(weights, scales, moment, step), loss
+    new = TrainState(*[np.empty_like(x) for x in (state.weights, state.scales, state.moment)], state.step + 1)
+    rate = onecycle_lr(new.step, total_steps, peak) / (1 - 0.9**new.step)
+    for start in range(0, len(slope), WEIGHTS_AT_ONCE):
+        some = slice(start, start + WEIGHTS_AT_ONCE)
+        now = slope[some].astype(np.float64)
+        new.moment[some] = 0.9 * state.moment[some] + 0.1 * now
+        new.scales[some] = 0.999 * state.scales[some] + 0.001 * now**2
+        size = np.sqrt(new.scales[some] / (1 - 0.999**new.step)) + 1e-8
+        new.weights[some] = state.weights[some] - rate * new.moment[some] / size
+    return new, loss
 
 
 # --------------------------------------------------------------------------- weight tables

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from favscope.functions.hashing import buckets_np
 from favscope.operators import model as mdl
 
 SMALL = mdl.ModelSpec(width=4, buckets=16, cross_ranks=(2, 2), hidden=(5, 3), slots=6)
@@ -39,6 +40,19 @@ def test_gradient_matches_finite_differences(kind):
     assert np.max(np.abs(num - grad)) < 1e-7
 
 
+def test_gradient_of_common_tags_and_no_table_of_posts_by_buckets(monkeypatch):
+    monkeypatch.setattr(mdl, "LONG_RUN", 3)
+    spec = mdl.ModelSpec(width=2, buckets=50_000, cross_ranks=(1,), hidden=(2, 2), slots=6)
+    batch, vectors = _batch(spec, 400), np.random.default_rng(0).normal(size=(400, 2))
+    expected, got = np.zeros((2, spec.buckets, 2))
+    np.add.at(expected, buckets_np(batch.slots, spec.buckets, spec.rounds).reshape(400, -1), vectors[:, None])
+    tracemalloc.start()
+    mdl.Carriers(batch.slots, spec).add(got, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(got, expected) and peak < 400 * spec.buckets / 10
+
+
 def test_update_is_deterministic_and_moves_weights():
     w = mdl.init_weights(SMALL, 2)
     b = _batch(SMALL)
