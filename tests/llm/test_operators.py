@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -71,6 +72,17 @@ def test_bunches_hold_whole_anchors():
     assert sum(map(len, found)) == 60
 
 
+def test_a_bunch_of_repeated_text_takes_little_memory():
+    rng = np.random.default_rng(2)
+    strings = [rng.integers(97, 123, 180, dtype=np.uint8).tobytes() for _ in range(repeated_text.BUNCH_BYTES // 180)]
+    tracemalloc.start()
+    found = repeated_text.repeated_starts([*strings, strings[5]], np.arange(len(strings) + 1), np.zeros(len(strings) + 1, int))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found[-1]) == 81 and not any(map(len, found[:-1]))
+    assert most < 160e6
+
+
 def test_repeated_text(documents, rows, empty):
     seen, want = set(), {}
     for k, text in rows:
