@@ -6,6 +6,7 @@ compressed form: its count of leading zeros and ten bits of mantissa. Documents
 that share a band of four registers are candidates. Their similarity is then
 estimated from all registers, corrected for registers that agree by accident,
 and candidates that could reach the threshold are verified on the full sets.
+Before texts are read, pairs are dropped whose counts of shingles by cell prove that they differ too much.
 
 Two documents at similarity 0.8 share one of 32 bands with probability
 1 - (1 - 0.8^4)^32, which is above 0.9999999.
@@ -29,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from favscope.llm.jaccard_join import most_apart
 from favscope.llm.rare_shingles import central_pairs, pairs_across, rare_meetings
 from favscope.llm.shingles import shingle_sets
 from favscope.llm.words import mix, text_slices
@@ -38,6 +40,7 @@ from favscope.operators.joins import broadcast_if_small
 SHINGLE = 5
 REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
+CELLS = 128
 THRESHOLD = 0.8
 #: Buckets of more classes than this are settled by rare shingles.
 PAIRED_CLASSES = 16
@@ -65,8 +68,15 @@ def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, thr
     return equal / used - accidental, np.sqrt(threshold * (1 - threshold) / used)
 
 
+def cell_counts(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall in each cell, up to 255. Two sets differ in no fewer shingles than their counts do."""
+    n = len(bounds) - 1
+    cell = np.repeat(np.arange(n), np.diff(bounds)) * CELLS + (values % np.uint64(CELLS)).astype(np.int64)
+    return np.minimum(np.bincount(cell, minlength=n * CELLS), 255).astype(np.uint8).reshape(n, CELLS)
+
+
 def sketches(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the whole set (``low``, ``high``), and its registers."""
+    """Per document: set size, a 128-bit fingerprint of the whole set (``low``, ``high``), its registers and its cell counts."""
     def run(batches):
         for batch in batches:
             for row, offsets, data in text_slices(batch["text"]):
@@ -79,10 +89,11 @@ def sketches(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(row, n), "n_shingles": size.astype(np.int64),
                     "low": low.view(np.int64), "high": high.view(np.int64),
-                    "registers": pa.array([r.tobytes() for r in registers(values, bounds)], pa.binary())})
+                    "registers": pa.array([r.tobytes() for r in registers(values, bounds)], pa.binary()),
+                    "cells": pa.array([c.tobytes() for c in cell_counts(values, bounds)], pa.binary())})
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, low long, high long, registers binary")
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, low long, high long, registers binary, cells binary")
 
 
 def _bands(classes: DataFrame) -> DataFrame:
@@ -98,17 +109,22 @@ def _bands(classes: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose estimate is within five standard errors of the threshold or above."""
+    """The pairs whose estimate is within five standard errors of the threshold or above, and whose cell counts allow a link."""
+    percent = round(100 * threshold)
+
     def run(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
-            value, error = estimate(a, b, batch["na"].to_numpy(), batch["nb"].to_numpy(), threshold)
-            yield batch.select(["a", "b"]).filter(pa.array(value + 5 * error >= threshold))
-
-    sides = [classes.select(F.col("node").alias(c), F.col("registers").alias(f"r{c}"), F.col("n_shingles").alias(f"n{c}"))
-             for c in ("a", "b")]
+            n_a, n_b = batch["na"].to_numpy(), batch["nb"].to_numpy()
+            value, error = estimate(a, b, n_a, n_b, threshold)
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for c in ("ca", "cb"))
+            near = np.abs(a - b).sum(axis=1) <= most_apart(n_a + n_b, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near & (value + 5 * error >= threshold)))
+
+    sides = [classes.select(F.col("node").alias(c), F.col("registers").alias(f"r{c}"), F.col("cells").alias(f"c{c}"),
+                            F.col("n_shingles").alias(f"n{c}")) for c in ("a", "b")]
     smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * smaller >= round(100 * threshold) * larger).mapInArrow(
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * smaller >= percent * larger).mapInArrow(
         run, "a long, b long")
 
 
@@ -166,9 +182,14 @@ def _mixed(bands: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _open_pairs(rows: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes that share a bucket but are in different components."""
-    few = pairs_across(rows.where(F.col("size") <= PAIRED_CLASSES).drop("size"), BUCKET)
+    """Pairs of classes that share a bucket but are in different components.
+
+    Rare shingles settle every pair of which both classes are in crowded buckets, so small buckets need not pair these.
+    """
     crowded = rows.where(F.col("size") > PAIRED_CLASSES).select("node").distinct()
+    small = rows.where(F.col("size") <= PAIRED_CLASSES).drop("size").join(
+        crowded.withColumn("crowded", F.lit(True)), "node", "left").fillna(False, ["crowded"])
+    few = pairs_across(small, BUCKET, ~(F.col("crowded") & F.col("other_crowded")))
     crowded = texts.join(broadcast_if_small(crowded), "node").dropDuplicates(["node"])
     return few.union(rare_meetings(crowded, groups, SHINGLE, round(100 * threshold))).distinct()
 
@@ -181,9 +202,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     rows = sketches(documents, doc_id, text).checkpoint()
     same = ["n_shingles", "low", "high"]
     classes = rows.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("node"), F.first("registers").alias("registers")).checkpoint()
+        F.min("doc_id").alias("node"), F.first("registers").alias("registers"), F.first("cells").alias("cells")).checkpoint()
     nodes = classes.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
+        F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"), F.first("cells").alias("cells"))
     texts = documents.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     bands = _bands(nodes)
     sizes = bands.groupBy(*BUCKET).agg(F.count("*").alias("size")).where("size > 1")

@@ -146,6 +146,17 @@ def test_near_duplicates(monkeypatch, documents, rows, empty, paired, percent):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_texts_with_a_common_passage_are_not_compared(spark):
+    """At a similarity of 0.64 many estimates still allow 0.8, but the cell counts do not."""
+    common = [f"c{k}" for k in range(160)]
+    texts = [(k, " ".join([*common, *(f"{k}-{j}" for j in range(40))])) for k in range(40)]
+    texts.append((40, texts[0][1] + " more"))
+    classes = near_duplicates.sketches(spark.createDataFrame(texts, "doc_id long, text string")).withColumnRenamed("doc_id", "node")
+    pairs = spark.range(41).select(F.col("id").alias("a")).join(spark.range(41).select(F.col("id").alias("b"))).where("a < b")
+    found = {tuple(r) for r in near_duplicates._likely(pairs, classes, 0.8).collect()}
+    assert (0, 40) in found and len(found) < 40
+
+
 def test_estimate_follows_similarity():
     rng = np.random.default_rng(2)
     values = rng.integers(0, 2**64 - 1, 3000, dtype=np.uint64)
